@@ -175,3 +175,29 @@ def stamp_ingested_at_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup_events(filter_missing_id_job(spark, tables_dir))
+
+
+# --- stored table ----------------------------------------------------------
+
+
+def time_bucket_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    events = tables.activity_events(spark, tables_dir)
+    t = F.col("time")
+    return events.select(
+        "time",
+        "event_id",
+        fn.time_bucket(60, t).alias("minute"),
+        fn.time_bucket(300, t).alias("bucket_5m"),
+        fn.time_bucket(3600, t).alias("hour"),
+    )
+
+
+def payload_path_job(
+    spark: SparkSession, tables_dir: str, path: tuple = ("commits", 0, "message")
+) -> DataFrame:
+    events = tables.activity_events(spark, tables_dir)
+    return events.select("time", "event_id", fn.path_text(F.col("payload"), list(path)).alias("value"))
+
+
+def payload_release_tag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payload_path_job(spark, tables_dir, ("release", "tag_name"))
