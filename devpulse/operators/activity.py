@@ -194,3 +194,75 @@ def lookup_coverage_by_day(events: DataFrame) -> DataFrame:
         F.count("country").alias("with_country"),
         F.count("company").alias("with_company"),
     )
+
+
+# Reference SQL (DuckDB) over a view named activity_events.
+REPO_RELEVANCE_RANK_SQL = """
+SELECT (row_number() OVER (ORDER BY score DESC, events DESC, repo ASC))::INT AS rank, *
+FROM (
+  SELECT repo,
+         count(*) FILTER (WHERE event_type = 'WatchEvent')::BIGINT AS stars,
+         count(*) FILTER (WHERE event_type = 'ForkEvent')::BIGINT AS forks,
+         count(*) FILTER (WHERE event_type = 'PushEvent')::BIGINT AS pushes,
+         count(*)::BIGINT AS events,
+         (count(*) FILTER (WHERE event_type IN ('WatchEvent', 'ForkEvent', 'PushEvent')))::BIGINT AS score
+  FROM activity_events WHERE repo <> '' GROUP BY repo
+)
+QUALIFY rank <= 100
+"""
+
+DAILY_ACTIVE_ACTORS_SQL = """
+WITH firsts AS (
+  SELECT actor, min(time) AS first_time FROM activity_events GROUP BY actor
+), first_days AS (
+  SELECT CAST(first_time AT TIME ZONE 'UTC' AS DATE) AS event_date, count(*) AS n FROM firsts GROUP BY 1
+)
+SELECT d.event_date, d.events, d.actors, d.repos, coalesce(f.n, 0)::BIGINT AS new_actors
+FROM (
+  SELECT event_date, count(*)::BIGINT AS events, count(DISTINCT actor)::BIGINT AS actors,
+         count(DISTINCT repo)::BIGINT AS repos
+  FROM activity_events GROUP BY event_date
+) d LEFT JOIN first_days f USING (event_date)
+"""
+
+ACTOR_ACTIVITY_SPAN_SQL = """
+SELECT actor, min(time) AS first_seen, max(time) AS last_seen, count(*)::BIGINT AS events,
+       count(DISTINCT event_date)::BIGINT AS active_days, count(DISTINCT repo)::BIGINT AS repos
+FROM activity_events GROUP BY actor
+"""
+
+ACTOR_HOUR_HISTOGRAM_SQL = """
+SELECT actor, (extract(hour FROM time AT TIME ZONE 'UTC'))::INT AS hour, count(*)::BIGINT AS events
+FROM activity_events GROUP BY 1, 2
+"""
+
+ROLLUP_THRESHOLD_ALERTS_SQL = """
+SELECT * FROM (
+  SELECT to_timestamp((epoch_us(time) // 300000000) * 300) AS bucket, event_type,
+         count(*)::BIGINT AS event_count
+  FROM activity_events GROUP BY 1, 2
+) WHERE event_count >= 50
+"""
+
+KNOWN_COUNTRY_SHARE_SQL = """
+SELECT event_date, count(DISTINCT actor)::BIGINT AS actors,
+       count(DISTINCT actor) FILTER (WHERE country IS NOT NULL)::BIGINT AS actors_with_country,
+       count(DISTINCT actor) FILTER (WHERE country IS NOT NULL) / count(DISTINCT actor) AS share
+FROM activity_events GROUP BY event_date
+"""
+
+ACTOR_DIRECTORY_SQL = """
+SELECT actor, location, country, country_code, company, public_repos, events, last_seen FROM (
+  SELECT *, count(*) OVER (PARTITION BY actor)::BIGINT AS events,
+         max(time) OVER (PARTITION BY actor) AS last_seen,
+         row_number() OVER (PARTITION BY actor ORDER BY time DESC, event_id DESC) AS rn
+  FROM activity_events
+) WHERE rn = 1
+"""
+
+LOOKUP_COVERAGE_BY_DAY_SQL = """
+SELECT event_date, count(*)::BIGINT AS events, count(public_repos)::BIGINT AS with_profile,
+       count(location)::BIGINT AS with_location, count(country)::BIGINT AS with_country,
+       count(company)::BIGINT AS with_company
+FROM activity_events GROUP BY event_date
+"""

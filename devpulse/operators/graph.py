@@ -61,3 +61,14 @@ def developer_components(events: DataFrame, max_actors: int = 100) -> DataFrame:
     return labels.join(sizes, "label").select(
         "actor", F.col("label").alias("component"), "size"
     )
+
+
+# Reference SQL (DuckDB) over a view named activity_events (max_actors 100, min_shared 2).
+SHARED_REPO_DEVELOPERS_SQL = """
+WITH pairs AS (SELECT DISTINCT actor, repo FROM activity_events WHERE repo <> ''),
+counting AS (SELECT repo FROM pairs GROUP BY repo HAVING count(*) <= 100),
+edges AS (SELECT * FROM pairs WHERE repo IN (SELECT repo FROM counting))
+SELECT a.actor AS actor_a, b.actor AS actor_b, count(*)::BIGINT AS shared_repos
+FROM edges a JOIN edges b ON a.repo = b.repo AND a.actor < b.actor
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""

@@ -149,3 +149,29 @@ def redelivery_report(raw: DataFrame) -> DataFrame:
         F.coalesce(F.col("redelivered"), F.lit(0)).cast("bigint").alias("redelivered"),
         F.coalesce(F.col("republished"), F.lit(0)).cast("bigint").alias("republished"),
     )
+
+
+# Reference SQL (DuckDB) over a view named raw_messages.
+REDELIVERY_REPORT_SQL = """
+WITH msgs AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM raw_messages),
+keyed AS (SELECT * FROM msgs WHERE key IS NOT NULL AND octet_length(key) > 0),
+versions AS (
+  SELECT topic, "partition", key, value, count(*) AS copies, min("offset") AS first_offset
+  FROM keyed GROUP BY ALL
+),
+marked AS (
+  SELECT *, min(first_offset) OVER (PARTITION BY topic, "partition", key) AS key_first FROM versions
+),
+counted AS (
+  SELECT topic, "partition", sum(copies - 1)::BIGINT AS redelivered,
+         count(*) FILTER (WHERE first_offset > key_first)::BIGINT AS republished
+  FROM marked GROUP BY ALL
+)
+SELECT p.topic, p."partition", p.messages, p.distinct_keys,
+       coalesce(c.redelivered, 0)::BIGINT AS redelivered, coalesce(c.republished, 0)::BIGINT AS republished
+FROM (
+  SELECT topic, "partition", count(*)::BIGINT AS messages,
+         count(DISTINCT key) FILTER (WHERE key IS NOT NULL AND octet_length(key) > 0)::BIGINT AS distinct_keys
+  FROM msgs GROUP BY ALL
+) p LEFT JOIN counted c USING (topic, "partition")
+"""

@@ -115,3 +115,24 @@ def merge_refresh(stored: DataFrame, refreshed: DataFrame, name: str, as_of: dt.
     bucket = F.col("bucket")
     outside = stored.where(~((bucket >= F.lit(first)) & (bucket <= F.lit(last))))
     return outside.select(*columns).unionByName(refreshed.select(*columns))
+
+
+# Reference SQL (DuckDB) for the three rollups, over a view named activity_events.
+# Buckets are computed from epoch microseconds so the session time zone does not matter.
+EVENT_STATS_5M_SQL = """
+SELECT to_timestamp((epoch_us(time) // 300000000) * 300) AS bucket, event_type,
+       count(*)::BIGINT AS event_count
+FROM activity_events GROUP BY 1, 2
+"""
+
+COUNTRY_STATS_5M_SQL = """
+SELECT to_timestamp((epoch_us(time) // 300000000) * 300) AS bucket, country, country_code,
+       count(*)::BIGINT AS event_count, count(DISTINCT actor)::BIGINT AS unique_actors
+FROM activity_events GROUP BY 1, 2, 3
+"""
+
+ACTOR_STATS_1H_SQL = """
+SELECT to_timestamp((epoch_us(time) // 3600000000) * 3600) AS bucket, actor, country, company,
+       count(*)::BIGINT AS event_count, count(DISTINCT repo)::BIGINT AS repos_touched
+FROM activity_events GROUP BY 1, 2, 3, 4
+"""

@@ -153,3 +153,63 @@ def latest_commit_messages(events: DataFrame, n: int = 20) -> DataFrame:
     return newest.select(
         "time", "actor", "event_type", first_commit_message(F.col("payload")).alias("commit_msg")
     )
+
+
+# Reference SQL (DuckDB) for the dashboard views, over a view named activity_events,
+# anchored at the newest stored event time.
+_AS_OF = "(SELECT max(time) FROM activity_events)"
+
+FILTER_TRAILING_INTERVAL_SQL = f"""
+SELECT * FROM activity_events WHERE time > {_AS_OF} - INTERVAL 24 HOUR
+"""
+
+EVENT_RATE_1M_SQL = f"""
+SELECT to_timestamp((epoch_us(time) // 60000000) * 60) AS minute, event_type, count(*)::BIGINT AS events
+FROM activity_events WHERE time > {_AS_OF} - INTERVAL 30 MINUTE
+GROUP BY 1, 2 ORDER BY minute DESC, event_type ASC
+"""
+
+TOP_COUNTRIES_24H_SQL = f"""
+SELECT country, country_code, count(*)::BIGINT AS events, count(DISTINCT actor)::BIGINT AS actors
+FROM activity_events WHERE time > {_AS_OF} - INTERVAL 24 HOUR AND country IS NOT NULL
+GROUP BY 1, 2 ORDER BY events DESC, country ASC, country_code ASC NULLS LAST LIMIT 30
+"""
+
+TOP_REPOS_24H_SQL = f"""
+SELECT repo, count(*)::BIGINT AS events, count(DISTINCT actor)::BIGINT AS actors
+FROM activity_events WHERE time > {_AS_OF} - INTERVAL 24 HOUR
+GROUP BY 1 ORDER BY events DESC, repo ASC LIMIT 30
+"""
+
+MOST_ACTIVE_ACTORS_SQL = f"""
+WITH hourly AS (
+  SELECT to_timestamp((epoch_us(time) // 3600000000) * 3600) AS bucket, actor, count(*) AS event_count
+  FROM activity_events GROUP BY 1, 2
+)
+SELECT actor, sum(event_count)::BIGINT AS sum FROM hourly
+WHERE bucket > {_AS_OF} - INTERVAL 24 HOUR
+GROUP BY actor ORDER BY sum DESC, actor ASC LIMIT 10
+"""
+
+COUNTRY_HEATMAP_SQL = """
+SELECT country, country_code, count(*)::BIGINT AS events
+FROM activity_events WHERE country IS NOT NULL GROUP BY 1, 2
+"""
+
+RECENT_EVENTS_SQL = """
+SELECT time, event_type, actor, repo, detail, country, timezone, company, public_repos
+FROM activity_events ORDER BY time DESC, event_id DESC LIMIT 200
+"""
+
+TOP_COUNTRIES_BRIEF_SQL = f"""
+SELECT country, events FROM (
+  SELECT country, country_code, count(*)::BIGINT AS events
+  FROM activity_events WHERE time > {_AS_OF} - INTERVAL 24 HOUR AND country IS NOT NULL
+  GROUP BY 1, 2 ORDER BY events DESC, country ASC, country_code ASC NULLS LAST LIMIT 10
+)
+"""
+
+LOOKUP_EVENTS_BY_TYPE_SQL = """
+SELECT time, event_id, event_type, actor, repo, country, detail FROM activity_events
+WHERE event_type = 'ReleaseEvent' ORDER BY time DESC, event_id DESC
+"""

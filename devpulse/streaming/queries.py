@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from devpulse.operators import decode
 from devpulse.plans.ingest import topic_to_table_enrich
 from devpulse.schemas import RAW_MESSAGES
 from devpulse.session import new_work_dir
+from devpulse.sources.topic import path_exists
 from devpulse.streaming.ledger import append_new_positions, read_ledger
 from devpulse.streaming.sources import table_stream
 
@@ -263,66 +263,76 @@ stream_actor_stats_1h_job = _stream_rollup_job("actor_stats_1h")
 
 # --- id deduplication with a horizon ----------------------------------------
 
-_DEDUP_OUT = T.StructType(
+_KEPT = T.StructType(
     [
         T.StructField("event_id", T.StringType()),
         T.StructField("topic", T.StringType()),
         T.StructField("partition", T.IntegerType()),
         T.StructField("offset", T.LongType()),
+        T.StructField("ts_us", T.LongType()),
     ]
 )
-_DEDUP_STATE = T.StructType([T.StructField("last_kept_us", T.LongType())])
+DEDUP_COLUMNS = ["event_id", "topic", "partition", "offset"]
 
 
-def _dedup_within(horizon_us: int, idle_ms: int):
-    def step(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["ts_us", "partition", "offset"])
-        last = state.get[0] if state.exists else None
+def _keep_copies(horizon_us: int):
+    """Per id: walk its copies in arrival order and keep a copy when no kept
+    copy lies within ``horizon_us`` before it."""
+
+    def keep(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["ts_us", "partition", "offset"])
+        last = rows["last_kept_us"].iloc[0]
+        last = None if pd.isna(last) else int(last)
         kept = []
-        for ts, topic, part, off in zip(rows["ts_us"], rows["topic"], rows["partition"], rows["offset"]):
+        for i, ts in enumerate(rows["ts_us"]):
             if last is None or ts > last + horizon_us:
-                kept.append((key[0], topic, int(part), int(off)))
+                kept.append(i)
                 last = int(ts)
-        state.update((last,))
-        state.setTimeoutDuration(idle_ms)
-        if kept:
-            yield pd.DataFrame(kept, columns=["event_id", "topic", "partition", "offset"])
-
-    return step
-
-
-def stream_dedup(
-    messages: DataFrame, horizon: dt.timedelta = dt.timedelta(hours=1)
-) -> DataFrame:
-    """Drop repeated ids: an id is kept at its first arrival and again only
-    when a copy's message timestamp is more than ``horizon`` after the last
-    kept copy.  No row is ever dropped as late, so a new id is never lost;
-    an id's state expires after ``horizon`` of processing time without copies."""
-    decoded = decode.decode_events(messages).where(F.col("id").isNotNull() & (F.col("id") != ""))
-    rows = decoded.select(
-        F.col("id").alias("event_id"), "topic", "partition", "offset",
-        F.unix_micros("timestamp").alias("ts_us"),
-    )
+        return rows.iloc[kept][["event_id", "topic", "partition", "offset", "ts_us"]]
+
+    return keep
+
+
+def dedup_batch(batch: DataFrame, kept_path: str, horizon: dt.timedelta) -> DataFrame:
+    """The copies of one micro-batch to keep, given the copies kept so far.
+
+    Only kept copies within ``horizon`` before the batch's earliest message
+    are read back, so the state a batch consults is bounded by the horizon.
+    Positions already kept (a replayed batch) are skipped.  No message is
+    dropped for being late: a new id is always kept.
+    """
+    spark = batch.sparkSession
     horizon_us = int(horizon.total_seconds() * 1_000_000)
-    return rows.groupBy("event_id").applyInPandasWithState(
-        _dedup_within(horizon_us, int(horizon.total_seconds() * 1000)),
-        _DEDUP_OUT,
-        _DEDUP_STATE,
-        "append",
-        GroupStateTimeout.ProcessingTimeTimeout,
-    )
+    decoded = decode.decode_events(batch).where(F.col("id").isNotNull() & (F.col("id") != ""))
+    rows = decoded.select(
+        F.col("id").alias("event_id"), "topic", "partition", "offset", F.unix_micros("timestamp").alias("ts_us")
+    ).checkpoint()
+    earliest = rows.agg(F.min("ts_us")).first()[0]
+    if earliest is None:
+        return rows.limit(0)
+    last = rows.select("event_id").distinct().withColumn("last_kept_us", F.lit(None).cast("long"))
+    if path_exists(spark, kept_path):
+        recent = spark.read.schema(_KEPT).parquet(kept_path).where(F.col("ts_us") >= earliest - horizon_us)
+        rows = rows.join(recent.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
+        last = recent.groupBy("event_id").agg(F.max("ts_us").alias("last_kept_us"))
+    with_last = rows.join(last, "event_id", "left")
+    return with_last.groupBy("event_id").applyInPandas(_keep_copies(horizon_us), _KEPT)
 
 
 def start_stream_dedup_events(
-    messages: DataFrame, sink_path: str, checkpoint: str, available_now: bool = False
+    messages: DataFrame,
+    kept_path: str,
+    checkpoint: str,
+    horizon: dt.timedelta = dt.timedelta(hours=1),
+    available_now: bool = False,
 ) -> StreamingQuery:
+    """Drop repeated event ids from the raw topic with a horizon of message
+    time; the kept copies folder is the deduplication state."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink_path}/batch_id={batch_id}")
+        dedup_batch(batch, kept_path, horizon).write.mode("append").parquet(kept_path)
 
-    writer = stream_dedup(messages).writeStream.outputMode("append").foreachBatch(write)
+    writer = messages.writeStream.foreachBatch(write)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return _run(writer, checkpoint)
@@ -332,8 +342,10 @@ def stream_dedup_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream_dedup")
     run_to_end(
         start_stream_dedup_events(
-            table_stream(spark, tables_dir, "raw_messages"), f"{work}/sink", f"{work}/checkpoint", True
+            table_stream(spark, tables_dir, "raw_messages"),
+            f"{work}/kept",
+            f"{work}/checkpoint",
+            available_now=True,
         )
     )
-    return spark.read.schema(_DEDUP_OUT).parquet(f"{work}/sink")
-
+    return spark.read.schema(_KEPT).parquet(f"{work}/kept").select(*DEDUP_COLUMNS)
