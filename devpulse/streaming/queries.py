@@ -276,19 +276,28 @@ DEDUP_COLUMNS = ["event_id", "topic", "partition", "offset"]
 
 
 def _keep_copies(horizon_us: int):
-    """Per id: walk its copies in arrival order and keep a copy when no kept
-    copy lies within ``horizon_us`` before it."""
-
-    def keep(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["ts_us", "partition", "offset"])
-        last = rows["last_kept_us"].iloc[0]
-        last = None if pd.isna(last) else int(last)
-        kept = []
-        for i, ts in enumerate(rows["ts_us"]):
-            if last is None or ts > last + horizon_us:
-                kept.append(i)
-                last = int(ts)
-        return rows.iloc[kept][["event_id", "topic", "partition", "offset", "ts_us"]]
+    """Walk rows sorted by (event_id, ts_us, partition, offset), one partition
+    at a time, and keep a copy when no kept copy of its id lies within
+    ``horizon_us`` before it.  State carries across Arrow batches, since an
+    id's copies may straddle two batches."""
+
+    def keep(batches):
+        current, last = None, None
+        for pdf in batches:
+            ids = pdf["event_id"].to_numpy()
+            ts = pdf["ts_us"].to_numpy()
+            prior = pdf["last_kept_us"].to_numpy()
+            mask = []
+            for i in range(len(pdf)):
+                if ids[i] != current:
+                    current = ids[i]
+                    last = None if pd.isna(prior[i]) else int(prior[i])
+                if last is None or ts[i] > last + horizon_us:
+                    mask.append(True)
+                    last = int(ts[i])
+                else:
+                    mask.append(False)
+            yield pdf[mask][["event_id", "topic", "partition", "offset", "ts_us"]]
 
     return keep
 
@@ -315,8 +324,12 @@ def dedup_batch(batch: DataFrame, kept_path: str, horizon: dt.timedelta) -> Data
         recent = spark.read.schema(_KEPT).parquet(kept_path).where(F.col("ts_us") >= earliest - horizon_us)
         rows = rows.join(recent.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
         last = recent.groupBy("event_id").agg(F.max("ts_us").alias("last_kept_us"))
-    with_last = rows.join(last, "event_id", "left")
-    return with_last.groupBy("event_id").applyInPandas(_keep_copies(horizon_us), _KEPT)
+    with_last = (
+        rows.join(last, "event_id", "left")
+        .repartition("event_id")
+        .sortWithinPartitions("event_id", "ts_us", "partition", "offset")
+    )
+    return with_last.mapInPandas(_keep_copies(horizon_us), _KEPT)
 
 
 def start_stream_dedup_events(
