@@ -29,9 +29,10 @@ def table_stream(
 def folder_stream(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream every Parquet file of ``folder`` with the schema of table ``name``."""
+    """Stream every Parquet file below ``folder`` with the schema of table ``name``
+    (sub-folders are read as plain folders, never as partition columns)."""
     ensure_session(spark)
-    reader = spark.readStream.schema(schemas.TABLES[name])
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

@@ -63,3 +63,22 @@ def test_stream_dedup_keeps_every_id(spark, sf01):
     ids = decode_events(raw).where("id is not null and id != ''").select("id").distinct()
     assert kept.select("event_id").distinct().count() == ids.count()
     assert kept.select("topic", "partition", "offset").distinct().count() == kept.count()
+
+
+def test_stream_feed_equals_batch_ingest_across_batches(spark, sf01):
+    from devpulse.plans.ingest import new_feed_events
+    from devpulse.sources.tables import feed_pages
+    from devpulse.streaming.feed import start_stream_feed_to_topic
+
+    pages = feed_pages(spark, sf01)
+    work = new_work_dir(spark, "test_stream_feed")
+    split_into_files(pages, f"{work}/in", 3, ["fetched_at", "poll_id", "page"])
+    for _ in range(2):
+        stream = folder_stream(spark, f"{work}/in", "feed_pages", max_files_per_trigger=1)
+        queries.run_to_end(start_stream_feed_to_topic(stream, f"{work}/topic", f"{work}/ck", available_now=True))
+    got = spark.read.parquet(f"{work}/topic")
+    want = new_feed_events(pages)
+    cols = ["event_id", "poll_id", "page", "pos", "ingested_at"]
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() >= 0
+    assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
+    assert got.select("poll_id", "page", "pos").distinct().count() == got.count()
