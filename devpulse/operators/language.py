@@ -42,7 +42,8 @@ def train_language_model(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     Add-one smoothing over the trigram vocabulary of all languages.
     """
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = trigram_counts(labelled.select("lang", "text"), ["lang"])
+    # Counted once and checkpointed: the vocabulary, totals and model all read it.
+    counts = trigram_counts(labelled.select("lang", "text"), ["lang"]).checkpoint()
     vocabulary = counts.select("trigram").distinct().count()
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     docs = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"))
