@@ -266,3 +266,48 @@ SELECT event_date, count(*)::BIGINT AS events, count(public_repos)::BIGINT AS wi
        count(company)::BIGINT AS with_company
 FROM activity_events GROUP BY event_date
 """
+
+_COMMITS = """CASE WHEN event_type = 'PushEvent' AND json_type(payload, '$.commits') = 'ARRAY'
+                   THEN json_array_length(payload, '$.commits') ELSE 0 END"""
+_OPENED = "json_extract_string(payload, '$.action') = 'opened' AND json_type(payload, '$.action') = 'VARCHAR'"
+
+REPO_DAILY_ACTIVITY_SQL = f"""
+SELECT event_date, repo, count(*)::BIGINT AS events,
+       count(*) FILTER (WHERE event_type = 'PushEvent')::BIGINT AS pushes,
+       sum({_COMMITS})::BIGINT AS commits,
+       count(*) FILTER (WHERE event_type = 'WatchEvent')::BIGINT AS stars,
+       count(*) FILTER (WHERE event_type = 'ForkEvent')::BIGINT AS forks,
+       count(*) FILTER (WHERE event_type = 'PullRequestEvent' AND {_OPENED})::BIGINT AS prs_opened,
+       count(*) FILTER (WHERE event_type = 'IssuesEvent' AND {_OPENED})::BIGINT AS issues_opened
+FROM activity_events GROUP BY 1, 2
+"""
+
+ACTOR_CONTRIBUTION_RANK_SQL = f"""
+SELECT (row_number() OVER (ORDER BY score DESC, actor ASC))::INT AS rank, *
+FROM (
+  SELECT actor, commits, prs, issues, reviews, (commits + prs + issues + reviews)::BIGINT AS score FROM (
+    SELECT actor, sum({_COMMITS})::BIGINT AS commits,
+           count(*) FILTER (WHERE event_type = 'PullRequestEvent' AND {_OPENED})::BIGINT AS prs,
+           count(*) FILTER (WHERE event_type = 'IssuesEvent' AND {_OPENED})::BIGINT AS issues,
+           count(*) FILTER (WHERE event_type = 'PullRequestReviewEvent')::BIGINT AS reviews
+    FROM activity_events GROUP BY actor
+  )
+)
+QUALIFY rank <= 100
+"""
+
+STAR_BURST_DETECTION_LOW_SQL = """
+WITH stars AS (
+  SELECT repo, event_date, count(*)::BIGINT AS stars FROM activity_events
+  WHERE event_type = 'WatchEvent' GROUP BY 1, 2
+), with_base AS (
+  SELECT repo, event_date, stars,
+         coalesce(sum(stars) OVER (PARTITION BY repo ORDER BY event_date
+                  RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) / 7.0 AS baseline
+  FROM stars
+)
+SELECT repo, event_date, stars, baseline::DOUBLE AS baseline FROM with_base
+WHERE stars >= 2 AND stars >= 3 * (baseline + 1)
+"""
+
+STAR_BURST_DETECTION_SQL = STAR_BURST_DETECTION_LOW_SQL.replace("stars >= 2 AND", "stars >= 5 AND")

@@ -201,3 +201,18 @@ def payload_path_job(
 
 def payload_release_tag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payload_path_job(spark, tables_dir, ("release", "tag_name"))
+
+
+# Reference SQL (DuckDB) over a view named activity_events.
+TIME_BUCKET_SQL = """
+SELECT time, event_id,
+       to_timestamp((epoch_us(time) // 60000000) * 60) AS minute,
+       to_timestamp((epoch_us(time) // 300000000) * 300) AS bucket_5m,
+       to_timestamp((epoch_us(time) // 3600000000) * 3600) AS hour
+FROM activity_events
+"""
+
+PAYLOAD_PATH_SQL = """
+SELECT time, event_id, json_extract_string(payload, '$.commits[0].message') AS value
+FROM activity_events
+"""

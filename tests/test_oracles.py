@@ -31,6 +31,12 @@ CASES = [
     ("lookup_coverage_by_day", analyses.lookup_coverage_by_day_job, activity.LOOKUP_COVERAGE_BY_DAY_SQL, False),
     ("shared_repo_developers", analyses.shared_repo_developers_job, graph.SHARED_REPO_DEVELOPERS_SQL, False),
     ("redelivery_report", analyses.redelivery_report_job, monitoring.REDELIVERY_REPORT_SQL, False),
+    ("time_bucket", stages.time_bucket_job, stages.TIME_BUCKET_SQL, False),
+    ("payload_path", stages.payload_path_job, stages.PAYLOAD_PATH_SQL, False),
+    ("repo_daily_activity", analyses.repo_daily_activity_job, activity.REPO_DAILY_ACTIVITY_SQL, False),
+    ("actor_contribution_rank", analyses.actor_contribution_rank_job, activity.ACTOR_CONTRIBUTION_RANK_SQL, True),
+    ("star_burst_detection_low", analyses.star_burst_detection_low_job, activity.STAR_BURST_DETECTION_LOW_SQL, False),
+    ("star_burst_detection", analyses.star_burst_detection_job, activity.STAR_BURST_DETECTION_SQL, False),
 ]
 
 
