@@ -44,8 +44,13 @@ FLAT_COLUMNS = [
 
 
 def distinct_messages(raw: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); a message landed twice counts once."""
-    return raw.dropDuplicates(MESSAGE_KEY)
+    """One row per (topic, partition, offset); a message landed twice counts once.
+
+    Rows sharing a position are identical copies, so a plain ``distinct`` is
+    exact; it plans as a hash aggregate with no buffer, where dropping
+    duplicates by key would sort the whole topic to keep the first binary value.
+    """
+    return raw.distinct()
 
 
 def undecodable_reason(value: Column) -> Column:

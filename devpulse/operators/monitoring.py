@@ -123,7 +123,7 @@ def redelivery_report(raw: DataFrame) -> DataFrame:
     Values are compared by SHA-256 digest, so only 32 bytes per message move
     through the shuffle.
     """
-    msgs = raw.dropDuplicates(MESSAGE_KEY)
+    msgs = raw.distinct()
     per_partition = msgs.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.countDistinct(F.when(_nonempty(F.col("key")), F.col("key"))).alias("distinct_keys"),

@@ -23,7 +23,7 @@ def counted_pages(pages: DataFrame, max_pages: int = 3) -> DataFrame:
     same partitioning, and the per-poll stop page is a window over it.
     """
     items = F.from_json(F.col("body"), "array<string>")
-    distinct = pages.repartition("poll_id").dropDuplicates(PAGE_KEY)
+    distinct = pages.repartition("poll_id").distinct()
     good = (F.col("status") == 200) & F.col("items").isNotNull() & (F.col("page") <= max_pages)
     per_poll = Window.partitionBy("poll_id")
     steps = F.sequence(F.lit(1), F.lit(max_pages + 1))

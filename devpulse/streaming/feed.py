@@ -75,7 +75,7 @@ def publish_batch(pages: DataFrame, topic_path: str, ledger_path: str, horizon:
     """Publish the new events of one batch of pages; returns what was published."""
     spark = pages.sparkSession
     horizon_us = int(horizon.total_seconds() * 1_000_000)
-    batch = pages.select(*FEED_PAGES.fieldNames()).dropDuplicates(["poll_id", "page"]).checkpoint()
+    batch = pages.select(*FEED_PAGES.fieldNames()).distinct().checkpoint()
     if path_exists(spark, ledger_path):
         seen = spark.read.schema(FEED_PAGES).parquet(ledger_path)
         polls = batch.select("poll_id").distinct()

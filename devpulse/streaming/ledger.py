@@ -26,7 +26,7 @@ def batch_days(rows: DataFrame, day_col: str) -> list[dt.date]:
 def append_new_positions(batch: DataFrame, ledger_path: str, day_col: str = "day") -> DataFrame:
     """Append the batch rows whose position the ledger lacks; returns them."""
     spark = batch.sparkSession
-    rows = batch.dropDuplicates(POSITION).checkpoint()
+    rows = batch.distinct().checkpoint()
     days = batch_days(rows, day_col)
     if path_exists(spark, ledger_path) and days:
         seen = (
