@@ -84,8 +84,9 @@ def _first_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     hits = F.from_json(F.col("body"), "array<string>")
     return (
         responses.where(F.col("status") == 200)
-        .withColumn("hit", F.get(hits, 0))
-        .where(F.col("hit").isNotNull())
+        .withColumn("hits", hits)
+        .where(F.size("hits") > 0)
+        .withColumn("hit", F.get(F.col("hits"), 0))
     )
 
 
