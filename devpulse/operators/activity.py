@@ -196,7 +196,7 @@ def lookup_coverage_by_day(events: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over a view named activity_events.
+# Expected-result SQL (DuckDB) over a view named activity_events.
 REPO_RELEVANCE_RANK_SQL = """
 SELECT (row_number() OVER (ORDER BY score DESC, events DESC, repo ASC))::INT AS rank, *
 FROM (

@@ -63,7 +63,7 @@ def developer_components(events: DataFrame, max_actors: int = 100) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over a view named activity_events (max_actors 100, min_shared 2).
+# Expected-result SQL (DuckDB) over a view named activity_events (max_actors 100, min_shared 2).
 SHARED_REPO_DEVELOPERS_SQL = """
 WITH pairs AS (SELECT DISTINCT actor, repo FROM activity_events WHERE repo <> ''),
 counting AS (SELECT repo FROM pairs GROUP BY repo HAVING count(*) <= 100),

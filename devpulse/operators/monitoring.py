@@ -151,7 +151,7 @@ def redelivery_report(raw: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over a view named raw_messages.
+# Expected-result SQL (DuckDB) over a view named raw_messages.
 REDELIVERY_REPORT_SQL = """
 WITH msgs AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM raw_messages),
 keyed AS (SELECT * FROM msgs WHERE key IS NOT NULL AND octet_length(key) > 0),

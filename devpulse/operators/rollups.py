@@ -117,7 +117,7 @@ def merge_refresh(stored: DataFrame, refreshed: DataFrame, name: str, as_of: dt.
     return outside.select(*columns).unionByName(refreshed.select(*columns))
 
 
-# Reference SQL (DuckDB) for the three rollups, over a view named activity_events.
+# Expected-result SQL (DuckDB) for the three rollups, over a view named activity_events.
 # Buckets are computed from epoch microseconds so the session time zone does not matter.
 EVENT_STATS_5M_SQL = """
 SELECT to_timestamp((epoch_us(time) // 300000000) * 300) AS bucket, event_type,

@@ -155,7 +155,7 @@ def latest_commit_messages(events: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the dashboard views, over a view named activity_events,
+# Expected-result SQL (DuckDB) for the dashboard views, over a view named activity_events,
 # anchored at the newest stored event time.
 _AS_OF = "(SELECT max(time) FROM activity_events)"
 

@@ -204,7 +204,7 @@ def payload_release_tag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payload_path_job(spark, tables_dir, ("release", "tag_name"))
 
 
-# Reference SQL (DuckDB) over a view named activity_events.
+# Expected-result SQL (DuckDB) over a view named activity_events.
 TIME_BUCKET_SQL = """
 SELECT time, event_id,
        to_timestamp((epoch_us(time) // 60000000) * 60) AS minute,

@@ -1,4 +1,4 @@
-"""Analyses without reference SQL, checked against brute force or held-out accuracy."""
+"""Analyses without expected-result SQL, checked against brute force or held-out accuracy."""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Scalar functions on small hand-built rows, odd cases included."""
+"""Scalar functions on small hand-built rows, odd cases included.
+
+All inputs here are made up for the tests, malformed JSON and dates included.
+"""
 
 from __future__ import annotations
 

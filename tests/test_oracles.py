@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns exactly what DuckDB computes from the same tables."""
+"""Each query with expected-result SQL returns exactly what DuckDB computes from the same tables."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, name, job, sql, ordered, scale):
+def test_matches_expected_sql(spark, data_dir, name, job, sql, ordered, scale):
     tables_dir = f"{data_dir}/{scale}"
     assert_same(job(spark, tables_dir), duck(tables_dir), sql, ordered)
 

@@ -48,6 +48,7 @@ def fresh_table(spark, rows):
 
 
 def test_append_is_first_write_wins_and_idempotent(spark):
+    # Made-up events for the test.
     table = fresh_table(spark, [event_row("1", T0)])
     batch = spark.createDataFrame(
         [
@@ -84,6 +85,7 @@ def test_compaction_keeps_every_row(spark, sf01):
 
 
 def test_scan_stops_a_poll_at_its_first_failed_page(spark):
+    # Made-up feed pages for the test, including a deliberately truncated body.
     def body(ids):
         return json.dumps([{"id": i, "type": "PushEvent"} for i in ids])
 
@@ -133,6 +135,7 @@ def test_enrichment_never_drops_or_multiplies(spark, data_dir):
 
 
 def test_profile_lookup_is_first_answer_and_case_sensitive(spark):
+    # Made-up profile and geocoder answers for the test.
     responses = spark.createDataFrame(
         [
             ("user_1", 1, 404, T0, '{"message": "Not Found"}'),
