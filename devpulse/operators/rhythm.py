@@ -66,7 +66,7 @@ def known_countries(events: DataFrame) -> DataFrame:
     )
 
 
-def rhythm_features(events: DataFrame, min_events: int = 10) -> DataFrame:
+def rhythm_features(events: DataFrame, min_events: int = 5) -> DataFrame:
     """Hourly shares of each actor's events, with the known country (or NULL)."""
     vectors = hour_vectors(events, min_events)
     shares = [(F.col(c) / F.col("events")).alias(c) for c in HOUR_COLUMNS]
@@ -94,7 +94,7 @@ def predict_countries(model: PipelineModel, actors: DataFrame) -> DataFrame:
     )
 
 
-def actor_country_from_rhythm(events: DataFrame, min_events: int = 10) -> DataFrame:
+def actor_country_from_rhythm(events: DataFrame, min_events: int = 5) -> DataFrame:
     """Train on actors with a known country, label the rest.
 
     Returns one row per actor without a known country (and at least
@@ -108,7 +108,7 @@ def actor_country_from_rhythm(events: DataFrame, min_events: int = 10) -> DataFr
     )
 
 
-def holdout_accuracy(events: DataFrame, test_share: float = 0.3, min_events: int = 10) -> float:
+def holdout_accuracy(events: DataFrame, test_share: float = 0.3, min_events: int = 5) -> float:
     """Accuracy on actors with a known country held out from training (split by
     a hash of the login, so it is stable across runs)."""
     labelled = rhythm_features(events, min_events).where(F.col("known_country").isNotNull())
