@@ -3,7 +3,6 @@ that suggests a UTC offset, and a country classifier trained on rhythms."""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -73,21 +72,23 @@ def rhythm_features(events: DataFrame, min_events: int = 5) -> DataFrame:
     return vectors.select("actor", "events", *shares).join(known_countries(events), "actor", "left")
 
 
-def fit_rhythm_country_model(training: DataFrame, max_iter: int = 100, reg: float = 0.01) -> PipelineModel:
-    """Multinomial logistic regression from hourly shares to country."""
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(inputCol="known_country", outputCol="label", handleInvalid="skip"),
-            VectorAssembler(inputCols=HOUR_COLUMNS, outputCol="features"),
-            LogisticRegression(maxIter=max_iter, regParam=reg, family="multinomial"),
-        ]
-    )
-    return pipeline.fit(training)
+def fit_rhythm_country_model(training: DataFrame, max_iter: int = 100, reg: float = 0.01):
+    """Multinomial logistic regression from hourly shares to country.
+
+    Returns (country labels by index, fitted model).  The label indexer is fit
+    on training rows only, so prediction needs no label column.
+    """
+    indexer = StringIndexer(inputCol="known_country", outputCol="label", handleInvalid="skip").fit(training)
+    features = VectorAssembler(inputCols=HOUR_COLUMNS, outputCol="features")
+    rows = features.transform(indexer.transform(training))
+    model = LogisticRegression(maxIter=max_iter, regParam=reg, family="multinomial").fit(rows)
+    return indexer.labels, model
 
 
-def predict_countries(model: PipelineModel, actors: DataFrame) -> DataFrame:
-    labels = model.stages[0].labels
-    scored = model.transform(actors)
+def predict_countries(fitted, actors: DataFrame) -> DataFrame:
+    labels, model = fitted
+    features = VectorAssembler(inputCols=HOUR_COLUMNS, outputCol="features")
+    scored = model.transform(features.transform(actors))
     to_name = IndexToString(inputCol="prediction", outputCol="predicted_country", labels=labels)
     return to_name.transform(scored).withColumn(
         "probability", F.array_max(vector_to_array(F.col("probability")))

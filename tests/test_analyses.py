@@ -95,3 +95,13 @@ def test_language_model_held_out_accuracy(spark, sf01):
     scored = labels.join(test.select("id", "lang"), "id")
     accuracy = scored.agg(F.avg((F.col("language") == F.col("lang")).cast("double"))).first()[0]
     assert accuracy >= 0.9
+
+
+def test_rhythm_classifier_labels_every_unknown_actor(spark, sf01):
+    events = activity_events(spark, sf01)
+    features = rhythm.rhythm_features(events)
+    unknown = features.where(F.col("known_country").isNull()).count()
+    labelled = rhythm.actor_country_from_rhythm(events).collect()
+    assert len(labelled) == unknown > 0
+    countries = {r.known_country for r in features.where(F.col("known_country").isNotNull()).collect()}
+    assert all(r.predicted_country in countries and 0.0 < r.probability <= 1.0 for r in labelled)
