@@ -159,3 +159,17 @@ def test_profile_lookup_is_first_answer_and_case_sensitive(spark):
     events = spark.createDataFrame([("User_2",), ("user_2",)], "actor string")
     rows = {r.actor: r for r in lookups.enrich_with_profile(events, lookups.profile_dimension(lookups.build_profile_lookup(responses), lookups.build_geocode_lookup(geo))).collect()}
     assert rows["User_2"].lat == 46.9 and rows["user_2"].lat is None
+
+
+def test_extend_profile_lookup_equals_full_build_for_any_cutoff(spark, data_dir):
+    from devpulse.sources.tables import profile_responses
+
+    for scale in ("sf0.01", "odd"):
+        responses = profile_responses(spark, f"{data_dir}/{scale}")
+        full = lookups.build_profile_lookup(responses)
+        seqs = sorted(r.seq for r in responses.select("seq").collect())
+        for cutoff in (seqs[0], seqs[len(seqs) // 2], seqs[-1] + 1):
+            lookup = lookups.build_profile_lookup(responses.where(F.col("seq") < cutoff))
+            resolved = lookups.project_profiles(responses.where(F.col("seq") >= cutoff))
+            extended = lookups.extend_profile_lookup(lookup, resolved)
+            assert extended.exceptAll(full).count() == 0 and full.exceptAll(extended).count() == 0
