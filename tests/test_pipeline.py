@@ -173,3 +173,29 @@ def test_extend_profile_lookup_equals_full_build_for_any_cutoff(spark, data_dir)
             resolved = lookups.project_profiles(responses.where(F.col("seq") >= cutoff))
             extended = lookups.extend_profile_lookup(lookup, resolved)
             assert extended.exceptAll(full).count() == 0 and full.exceptAll(extended).count() == 0
+
+
+def test_ingest_jobs_are_safe_to_rerun(spark, sf001):
+    from devpulse.plans.ingest import feed_to_topic_ingest, topic_to_table_enrich
+    from devpulse.sources import tables
+
+    store = create_store(spark, f"r_{uuid.uuid4().hex[:10]}", new_work_dir(spark, "test_rerun"))
+    table = f"{store}.events"
+    write_events_by_day(tables.activity_events(spark, sf001), table)
+    args = (
+        tables.raw_messages(spark, sf001),
+        tables.profile_responses(spark, sf001),
+        tables.geocode_responses(spark, sf001),
+        table,
+        f"{store}.quarantine",
+    )
+    first = topic_to_table_enrich(*args).count()
+    assert first > 0
+    assert topic_to_table_enrich(*args).count() == 0
+    quarantined = spark.table(f"{store}.quarantine")
+    assert quarantined.count() == quarantined.select("topic", "partition", "offset").distinct().count()
+
+    topic = f"{new_work_dir(spark, 'test_rerun_topic')}/raw"
+    pages = tables.feed_pages(spark, sf001)
+    assert feed_to_topic_ingest(pages, topic).count() > 0
+    assert feed_to_topic_ingest(pages, topic).count() == 0
