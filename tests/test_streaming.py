@@ -82,3 +82,36 @@ def test_stream_feed_equals_batch_ingest_across_batches(spark, sf01):
     assert got.select(*cols).exceptAll(want.select(*cols)).count() >= 0
     assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
     assert got.select("poll_id", "page", "pos").distinct().count() == got.count()
+
+
+def test_stream_topic_to_table_equals_batch(spark, sf001):
+    import uuid
+
+    from devpulse.plans.event_table import create_store, read_events, write_events_by_day
+    from devpulse.plans.ingest import topic_to_table_enrich
+    from devpulse.sources import tables
+
+    def copy():
+        store = create_store(spark, f"s_{uuid.uuid4().hex[:10]}", new_work_dir(spark, "test_stream_enrich"))
+        write_events_by_day(tables.activity_events(spark, sf001), f"{store}.events")
+        return store
+
+    profiles, geocodes = tables.profile_responses(spark, sf001), tables.geocode_responses(spark, sf001)
+    batch_store = copy()
+    want = topic_to_table_enrich(
+        tables.raw_messages(spark, sf001), profiles, geocodes, f"{batch_store}.events", f"{batch_store}.q"
+    )
+    stream_store = copy()
+    work = new_work_dir(spark, "test_stream_enrich_in")
+    split_into_files(tables.raw_messages(spark, sf001), f"{work}/in", 3, ["timestamp", "partition", "offset"])
+    for _ in range(2):
+        stream = folder_stream(spark, f"{work}/in", "raw_messages", max_files_per_trigger=1)
+        queries.run_to_end(
+            queries.start_stream_topic_to_table(
+                stream, profiles, geocodes, f"{stream_store}.events", f"{stream_store}.q", f"{work}/ck", True
+            )
+        )
+    landed = tables.activity_events(spark, sf001).select("time", "event_id")
+    got = read_events(spark, f"{stream_store}.events").join(landed, ["time", "event_id"], "left_anti")
+    cols = ["time", "event_id", "event_type", "actor", "repo", "detail", "country", "event_date"]
+    assert sorted(spark_rows(got.select(*cols)), key=str) == sorted(spark_rows(want.select(*cols)), key=str)
