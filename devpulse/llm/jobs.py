@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.llm import html_text, pieces, secrets, url_rules
+from devpulse.llm import html_text, language_id, pieces, secrets, simhash, url_rules, vector_search
 from devpulse.sources.tables import table_path
 
 
@@ -50,3 +50,19 @@ def pieces_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "n_differing",
     )
+
+
+def languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by a model learned from the labelled ones."""
+    return language_id.identify_languages(_read(spark, tables_dir, "documents"))
+
+
+def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and group of near duplicates of every document."""
+    return simhash.near_duplicates(_read(spark, tables_dir, "documents"))
+
+
+def nearest_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    embeddings = _read(spark, tables_dir, "embeddings")
+    return vector_search.nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0))
