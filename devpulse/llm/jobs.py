@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.llm import html_text, language_id, pieces, secrets, simhash, url_rules, vector_search
+from devpulse.llm import (
+    contamination,
+    html_text,
+    language_id,
+    pieces,
+    repeats,
+    secrets,
+    simhash,
+    token_edits,
+    url_rules,
+    vector_search,
+)
 from devpulse.sources.tables import table_path
 
 
@@ -66,3 +77,31 @@ def nearest_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     embeddings = _read(spark, tables_dir, "embeddings")
     return vector_search.nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0))
+
+
+def leaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and its edits."""
+    return contamination.find_leaks(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
+
+
+def repeats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and the digest of what remains."""
+    cleaned = repeats.remove_repeats(_read(spark, tables_dir, "documents"))
+    sizes = F.transform("removed", lambda run: (run["end"] - run["start"]).cast("bigint"))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, size: total + size).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def token_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document before and after its secrets are masked."""
+    documents = _read(spark, tables_dir, "documents")
+    masks = secrets.secret_masks(F.col("text"))
+    # From the end backwards, so that no edit moves the next one.
+    edits = F.transform(F.reverse(masks), lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), F.lit("[secret]").alias("new")))
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return token_edits.count_tokens(documents.select("doc_id", "text", edits.alias("edits")), ranks)

@@ -192,32 +192,33 @@ def scan_secrets(documents: DataFrame, scope: int = 200) -> DataFrame:
     )
 
 
+def secret_masks(text: Column, scope: int = 200) -> Column:
+    """The reported spans of ``text`` as runs (start, end) that do not overlap."""
+    masks = F.array().cast("array<struct<start:bigint,end:bigint>>")
+
+    def extend(masks: Column, span: Column) -> Column:
+        last = F.get(masks, F.size(masks) - 1)
+        own = F.struct(span["start"].alias("start"), span["end"].alias("end"))
+        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
+        overlaps = (F.size(masks) > 0) & (span["start"] < last["end"])
+        return F.when(
+            overlaps, F.array_append(F.slice(masks, F.lit(1), F.greatest(F.size(masks) - 1, F.lit(0))), joined)
+        ).otherwise(F.array_append(masks, own))
+
+    return F.aggregate(secret_spans(text, scope), masks, extend)
+
+
 def redact_secrets(text: Column, mask: str = "[secret]", scope: int = 200) -> Column:
     """``text`` with every reported span replaced by ``mask``; overlapping spans
     become one mask.  Null stays null, and a text without secrets is unchanged."""
 
-    def cut(spans: Column) -> Column:
-        start = F.lit(0).cast("bigint")
-        state = F.struct(F.array().cast("array<struct<start:bigint,end:bigint>>").alias("runs"), start.alias("end"))
-
-        def extend(state: Column, span: Column) -> Column:
-            joins = (F.size(state["runs"]) > 0) & (span["start"] < state["end"])
-            end = F.greatest(state["end"], span["end"])
-            return F.struct(
-                F.when(joins, state["runs"])
-                .otherwise(F.array_append(state["runs"], F.struct(state["end"].alias("start"), span["start"].alias("end"))))
-                .alias("runs"),
-                end.alias("end"),
-            )
-
-        def kept(state: Column) -> Column:
-            runs = F.transform(
-                state["runs"],
-                lambda r: F.substring(text, (r["start"] + 1).cast("int"), (r["end"] - r["start"]).cast("int")),
-            )
-            tail = F.substring(text, (state["end"] + 1).cast("int"), F.length(text))
-            return F.array_join(F.array_append(runs, tail), mask)
+    def cut(masks: Column) -> Column:
+        def before(own: Column, i: Column) -> Column:
+            start = F.coalesce(F.get(masks, i - 1)["end"], F.lit(0))
+            return F.substring(text, (start + 1).cast("int"), (own["start"] - start).cast("int"))
 
-        return _let(F.aggregate(spans, state, extend), kept)
+        last = F.get(masks, F.size(masks) - 1)["end"]
+        tail = F.substring(text, (last + 1).cast("int"), F.length(text))
+        return F.array_join(F.array_append(F.transform(masks, before), tail), mask)
 
-    return _let(secret_spans(text, scope), lambda spans: F.when(F.size(spans) > 0, cut(spans)).otherwise(text))
+    return _let(secret_masks(text, scope), lambda masks: F.when(F.size(masks) > 0, cut(masks)).otherwise(text))
