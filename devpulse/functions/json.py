@@ -8,9 +8,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_json(text: Column) -> Column:
+    """True when the whole of ``text`` is one JSON value.
+
+    The parsers stop after the first value of a text, so it is read as an element of an
+    array and as a member of an object: no trailing text passes both.
+    """
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.coalesce(element.isNotNull() & member.isNotNull(), F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one valid JSON object (False for arrays, scalars, bad text)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False)) & is_json(text)
 
 
 def member_text(json_text: Column, key: str) -> Column:

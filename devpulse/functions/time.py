@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,6 +50,15 @@ def parse_event_time(
     return F.coalesce(parse_created_at(created_at), parse_iso_instant(ingested_at), fallback)
 
 
+def utc_instant(moment: dt.datetime) -> dt.datetime:
+    """``moment`` as an aware UTC time, so that its date is the UTC day.
+
+    Spark hands out naive datetimes in the Python process's own time zone, and reads
+    them back in the same way.
+    """
+    return moment.astimezone(dt.timezone.utc)
+
+
 def time_bucket(seconds: int, t: Column) -> Column:
     """Start of the half-open, epoch-aligned bucket of ``seconds`` holding ``t``."""
     width = seconds * 1_000_000

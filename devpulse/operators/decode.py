@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from devpulse import schemas
 from devpulse.functions.detail import event_detail
-from devpulse.functions.json import is_json_object, member_text
+from devpulse.functions.json import is_json, is_json_object, member_text
 from devpulse.functions.time import parse_event_time
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -61,7 +61,7 @@ def undecodable_reason(value: Column) -> Column:
         .when(F.length(value) == 0, F.lit("empty value"))
         .when(~F.is_valid_utf8(text), F.lit("invalid utf-8"))
         .when(is_json_object(text), F.lit(None).cast("string"))
-        .when(F.try_parse_json(text).isNull(), F.lit("invalid json"))
+        .when(~is_json(text), F.lit("invalid json"))
         .otherwise(F.lit("not a json object"))
     )
 

@@ -1,7 +1,7 @@
 """Natural language of commit messages and comments, as a regional signal.
 
 A character-trigram naive Bayes model is trained with Spark aggregations on
-labelled documents (``text``, ``lang``) and applied to every commit message
+labelled samples (``text``, ``lang``) and applied to every commit message
 and comment body of the stored events.  Whole texts are used: every trigram
 of every text counts.  Scoring joins the texts' trigrams with the model on
 the trigram; only trigrams the model has seen contribute beyond the
@@ -10,7 +10,9 @@ per-language smoothing term.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from devpulse.functions.json import as_variant
@@ -36,62 +38,56 @@ def trigram_counts(texts: DataFrame, id_cols: list[str]) -> DataFrame:
     )
 
 
-def train_language_model(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(trigram log-probabilities per language, per-language priors and smoothing).
+def train_language_model(samples: DataFrame) -> tuple[DataFrame, list[Row]]:
+    """What each trigram adds to the log-probability of each language, as one array per
+    trigram, and the languages in the arrays' order with their priors.
 
     Add-one smoothing over the trigram vocabulary of all languages.
     """
-    labelled = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    labelled = samples.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     # Counted once and checkpointed: the vocabulary, totals and model all read it.
     counts = trigram_counts(labelled.select("lang", "text"), ["lang"]).checkpoint()
     vocabulary = counts.select("trigram").distinct().count()
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    docs = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"))
-    all_docs = labelled.count()
-    languages = totals.join(docs, "lang").select(
-        "lang",
-        (F.log(F.col("docs") / F.lit(all_docs))).alias("log_prior"),
-        (-F.log(F.col("total") + F.lit(vocabulary))).alias("log_unseen"),
-    )
-    model = counts.join(totals, "lang").select(
-        "lang",
-        "trigram",
-        (F.log(F.col("n") + 1) - F.log(F.col("total") + F.lit(vocabulary))).alias("log_p"),
-    )
-    return model, languages
-
-
-def classify_texts(texts: DataFrame, model: DataFrame, languages: DataFrame, id_cols: list[str]) -> DataFrame:
-    """Most likely language per text with its posterior probability."""
-    grams = trigram_counts(texts, id_cols)
-    lengths = grams.groupBy(*id_cols).agg(F.sum("n").alias("len"))
-    unseen = languages.select("lang", "log_unseen")
-    seen = (
-        grams.join(model, "trigram")
-        .join(unseen, "lang")
-        .groupBy(*id_cols, "lang")
-        .agg(F.sum(F.col("n") * (F.col("log_p") - F.col("log_unseen"))).alias("gain"))
-    )
-    lang_list = [r["lang"] for r in languages.select("lang").collect()]
-    per_lang = lengths.withColumn("lang", F.explode(F.array(*[F.lit(x) for x in lang_list])))
-    scores = (
-        per_lang.join(languages, "lang")
-        .join(seen, [*id_cols, "lang"], "left")
-        .select(
-            *id_cols,
-            "lang",
-            (F.col("log_prior") + F.col("len") * F.col("log_unseen") + F.coalesce("gain", F.lit(0.0))).alias(
-                "score"
-            ),
+    texts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
+    languages = totals.join(texts, "lang").orderBy("lang").collect()
+    all_texts = sum(row.texts for row in languages)
+    languages = [
+        Row(lang=row.lang, log_prior=math.log(row.texts / all_texts), log_unseen=-math.log(row.total + vocabulary))
+        for row in languages
+    ]
+    # Seen n times against not at all: log((n + 1) / (total + V)) - log(1 / (total + V)).
+    gains = [F.log(F.sum(F.when(F.col("lang") == row.lang, F.col("n")).otherwise(0)) + 1) for row in languages]
+    return counts.groupBy("trigram").agg(F.array(*gains).alias("gains")), languages
+
+
+def classify_texts(texts: DataFrame, model: DataFrame, languages: list[Row], id_cols: list[str]) -> DataFrame:
+    """Most likely language per text with its posterior probability; both are NULL for a
+    text without letters or too short to judge."""
+    grams = F.regexp_extract_all(normalized(F.col("text")), F.lit("(?=(.{3}))"), 1)
+    letters = F.when(F.col("text").rlike(r"\p{L}"), grams)
+    scored = (
+        texts.select(*id_cols, F.explode_outer(letters).alias("trigram"))
+        .join(model, "trigram", "left")
+        .groupBy(*id_cols)
+        .agg(
+            F.count("trigram").alias("len"),
+            *[F.coalesce(F.sum(F.col("gains")[i]), F.lit(0.0)).alias(f"gain_{i}") for i in range(len(languages))],
         )
     )
-    best = scores.groupBy(*id_cols).agg(
-        F.max_by("lang", "score").alias("language"),
-        F.max("score").alias("best"),
-        F.collect_list("score").alias("all"),
+    scores = [
+        F.struct((F.lit(row.log_prior) + F.col("len") * row.log_unseen + F.col(f"gain_{i}")).alias("score"), F.lit(row.lang).alias("lang"))
+        for i, row in enumerate(languages)
+    ]
+    if not scores:
+        return scored.select(*id_cols, F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("confidence"))
+    judged = scored.select(*id_cols, "len", F.array(*scores).alias("all")).withColumn("best", F.array_max("all"))
+    odds = F.aggregate("all", F.lit(0.0), lambda total, s: total + F.exp(s["score"] - F.col("best.score")))
+    return judged.select(
+        *id_cols,
+        F.when(F.col("len") > 0, F.col("best.lang")).alias("language"),
+        F.when(F.col("len") > 0, 1 / odds).alias("confidence"),
     )
-    norm = F.aggregate(F.col("all"), F.lit(0.0), lambda acc, s: acc + F.exp(s - F.col("best")))
-    return best.select(*id_cols, "language", (F.lit(1.0) / norm).alias("confidence"))
 
 
 def event_texts(events: DataFrame) -> DataFrame:
@@ -123,10 +119,7 @@ def event_texts(events: DataFrame) -> DataFrame:
     return commits.unionByName(comments).where(F.col("text").isNotNull() & (F.length("text") > 0))
 
 
-def commit_message_language(events: DataFrame, documents: DataFrame) -> DataFrame:
-    """Language of every commit message and comment, trained on ``documents``."""
-    model, languages = train_language_model(documents)
-    texts = event_texts(events)
-    ids = ["time", "event_id", "kind", "position"]
-    labels = classify_texts(texts, model.checkpoint(), languages.checkpoint(), ids)
-    return texts.join(labels, ids).select(*ids, "language", "confidence")
+def commit_message_language(events: DataFrame, samples: DataFrame) -> DataFrame:
+    """Language of every commit message and comment, learned from ``samples`` (text, lang)."""
+    model, languages = train_language_model(samples)
+    return classify_texts(event_texts(events), model.checkpoint(), languages, ["time", "event_id", "kind", "position"])

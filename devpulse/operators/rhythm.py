@@ -98,13 +98,13 @@ def predict_countries(fitted, actors: DataFrame) -> DataFrame:
 def actor_country_from_rhythm(events: DataFrame, min_events: int = 5) -> DataFrame:
     """Train on actors with a known country, label the rest.
 
-    Returns one row per actor without a known country (and at least
-    ``min_events`` events): actor, events, predicted_country, probability.
+    Only actors with at least ``min_events`` events teach the model.  Returns one row per
+    actor without a known country: actor, events, predicted_country, probability.
     """
-    features = rhythm_features(events, min_events).checkpoint()
-    model = fit_rhythm_country_model(features.where(F.col("known_country").isNotNull()))
-    unknown = features.where(F.col("known_country").isNull())
-    return predict_countries(model, unknown).select(
+    features = rhythm_features(events, 1).checkpoint()
+    known = F.col("known_country").isNotNull()
+    model = fit_rhythm_country_model(features.where(known & (F.col("events") >= min_events)))
+    return predict_countries(model, features.where(~known)).select(
         "actor", "events", "predicted_country", "probability"
     )
 

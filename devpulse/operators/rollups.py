@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devpulse.functions.time import time_bucket
+from devpulse.functions.time import time_bucket, utc_instant
 
 EVENT_STATS_COLUMNS = ["bucket", "event_type", "event_count"]
 COUNTRY_STATS_COLUMNS = ["bucket", "country", "country_code", "event_count", "unique_actors"]
@@ -82,6 +82,7 @@ def refresh_window(policy: RefreshPolicy, as_of: dt.datetime) -> tuple[dt.dateti
     A bucket is refreshed when it lies wholly inside the range: its start is at
     or after the range start and its end at or before the range end.
     """
+    as_of = utc_instant(as_of)
     start = as_of - policy.start_offset
     end = as_of - policy.end_offset
     return start, end - dt.timedelta(seconds=policy.bucket_seconds)

@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.functions.json import as_variant, is_json_scalar, variant_member, variant_text
-from devpulse.functions.time import time_bucket
+from devpulse.functions.time import time_bucket, utc_instant
 
 LOOKUP_COLUMNS = ("event_type", "country", "actor", "repo")
 
 
 def trailing_predicate(as_of: dt.datetime, interval: dt.timedelta) -> Column:
-    cutoff = as_of - interval
+    cutoff = utc_instant(as_of) - interval
     return (F.col("time") > F.lit(cutoff)) & (F.col("event_date") >= F.lit(cutoff.date()))
 
 

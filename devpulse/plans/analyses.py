@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from devpulse.operators import activity, decode, graph, language, monitoring, rhythm, sketches
+from devpulse.operators import activity, decode, graph, language, monitoring, regions, rhythm, sketches
 from devpulse.operators.decode import flatten_events
 from devpulse.operators.lookups import build_profile_lookup
 from devpulse.plans import stages
@@ -91,12 +91,14 @@ def actor_utc_offset_from_rhythm_job(spark: SparkSession, tables_dir: str, min_e
 
 
 def actor_country_from_rhythm_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rhythm.actor_country_from_rhythm(_events(spark, tables_dir))
+    """Countries of the developers whose profile names none, from long event histories."""
+    history = spark.read.parquet(tables.table_path(tables_dir, "developer_history"))
+    return rhythm.actor_country_from_rhythm(history)
 
 
 def commit_message_language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    documents = spark.read.parquet(tables.table_path(tables_dir, "documents")).select("text", "lang")
-    return language.commit_message_language(_events(spark, tables_dir), documents)
+    samples = spark.read.parquet(tables.table_path(tables_dir, "message_samples")).select("text", "lang")
+    return language.commit_message_language(_events(spark, tables_dir), samples)
 
 
 def approx_unique_actors_by_country_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,3 +145,11 @@ def ingest_run_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantined = decode.quarantine(classified, flat)
     profiles = build_profile_lookup(tables.profile_responses(spark, tables_dir))
     return monitoring.ingest_run_stats(accepted, quarantined, profiles)
+
+
+def country_innovation_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return regions.country_innovation_by_day(_events(spark, tables_dir))
+
+
+def repo_home_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return regions.repo_home_country(_events(spark, tables_dir))

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from devpulse.functions.time import utc_instant
 from devpulse.operators import rollups, views
 from devpulse.sources.tables import activity_events
 
@@ -66,13 +67,19 @@ def country_heatmap_job(
     spark: SparkSession, tables_dir: str, start=None, end=None
 ) -> DataFrame:
     events = activity_events(spark, tables_dir)
+    bucket = dt.timedelta(minutes=5)
+    if start is not None:  # the rows of the range's buckets, so that the scan prunes days
+        first = utc_instant(start) - bucket
+        events = events.where((F.col("time") >= F.lit(first)) & (F.col("event_date") >= F.lit(first.date())))
+    if end is not None:
+        last = utc_instant(end) + bucket
+        events = events.where((F.col("time") <= F.lit(last)) & (F.col("event_date") <= F.lit(last.date())))
     return views.country_heatmap(rollups.country_stats_5m(events), start, end)
 
 
 def country_heatmap_last_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     events, as_of = _events_and_as_of(spark, tables_dir, None)
-    start = as_of - dt.timedelta(hours=24)
-    return views.country_heatmap(rollups.country_stats_5m(events), start, as_of)
+    return country_heatmap_job(spark, tables_dir, as_of - dt.timedelta(hours=24), as_of)
 
 
 def filter_trailing_interval_job(

@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from devpulse.functions.time import utc_instant
 from devpulse.schemas import ACTIVITY_EVENTS, EVENT_COLUMNS
 from devpulse.session import ensure_session
 
@@ -117,7 +118,7 @@ def compact_old_days(
     country code, newest first.  Rows are unchanged.  The rewrite is staged
     (checkpointed) before it replaces its source days; returns the table."""
     ensure_session(spark)
-    cutoff = (as_of - older_than).date()
+    cutoff = (utc_instant(as_of) - older_than).date()
     old = spark.table(table).where(F.col("event_date") < F.lit(cutoff))
     order = [F.col("event_date"), F.col("event_type"), F.col("country_code"), F.col("time").desc()]
     staged = old.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
@@ -134,7 +135,7 @@ def apply_retention(
     """Drop the days wholly before ``as_of - keep`` (partitions and files);
     the day holding the cutoff stays whole.  Returns the kept table."""
     ensure_session(spark)
-    cutoff = (as_of - keep).date()
+    cutoff = (utc_instant(as_of) - keep).date()
     partitions = [r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
     expired = sorted(
         p.split("=", 1)[1] for p in partitions if dt.date.fromisoformat(p.split("=", 1)[1]) < cutoff
@@ -145,6 +146,28 @@ def apply_retention(
     return read_events(spark, table)
 
 
+def remove_replayed_events(spark: SparkSession, table: str) -> DataFrame:
+    """Keep the earliest row of every event id, and return the table.
+
+    An event without a usable time of its own is stored at its arrival time, so a replay
+    stores it again later.  Only the days that lose rows are rewritten."""
+    ensure_session(spark)
+    stored = spark.table(table)
+    first = stored.groupBy("event_id").agg(F.min("time").alias("first"), F.count(F.lit(1)).alias("rows"))
+    repeated = first.where(F.col("rows") > 1).select("event_id", "first").checkpoint()
+    late = stored.join(repeated, "event_id").where(F.col("time") > F.col("first")).select("event_date", "time", "event_id").checkpoint()
+    days = sorted(row[0] for row in late.select("event_date").distinct().collect())
+    touched = stored.where(F.col("event_date").isin(days))
+    staged = _clustered(touched.join(late.select("time", "event_id"), ["time", "event_id"], "left_anti")).checkpoint()
+    kept_days = {row[0] for row in staged.select("event_date").distinct().collect()}
+    if kept_days:
+        _overwrite_days(staged, table)
+    for day in days:
+        if day not in kept_days:  # every row of the day was a replay
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (event_date = DATE'{day}')")
+    return read_events(spark, table)
+
+
 def reprocess_stored_payloads(spark: SparkSession, table: str) -> DataFrame:
     """Recompute ``detail`` from the stored type and payload; rewrite only the
     days where it changes.  Returns (time, event_id, detail) for every row."""

@@ -6,6 +6,8 @@ stage can be inspected (and checked) on its own.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,18 +15,31 @@ from devpulse import functions as fn
 from devpulse.functions.json import is_json_object
 from devpulse.operators import decode, lookups
 from devpulse.operators.feed import dedup_events, filter_missing_id, stamp_ingested_at
+from devpulse.session import new_work_dir
 from devpulse.sources import tables
 from devpulse.sources.feed import scan_event_pages
 
+logger = logging.getLogger(__name__)
+
 # --- raw topic -------------------------------------------------------------
 
 
+def _side_table(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Write set-aside messages below the shared work folder, log their number, and read them back."""
+    path = f"{new_work_dir(spark, 'quarantine')}/{name}"
+    rows.write.parquet(path)
+    written = spark.read.schema(rows.schema).parquet(path)
+    logger.info("%d %s messages set aside in %s", written.count(), name, path)
+    return written
+
+
 def decode_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode.decode_events(tables.raw_messages(spark, tables_dir))
 
 
 def quarantine_malformed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode.quarantine_malformed(tables.raw_messages(spark, tables_dir))
+    """Write the malformed messages to a side table and return it."""
+    return _side_table(spark, "malformed", decode.quarantine_malformed(tables.raw_messages(spark, tables_dir)))
 
 
 def event_detail_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +60,10 @@ def flatten_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enforce_required_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode.enforce_required_columns(flatten_events_job(spark, tables_dir))
+    """Accepted events; the rejected ones go to a side table with the columns they lack."""
+    flat = flatten_events_job(spark, tables_dir)
+    _side_table(spark, "rejected", decode.rejected_events(flat))
+    return decode.enforce_required_columns(flat)
 
 
 # --- lookups ---------------------------------------------------------------

@@ -7,10 +7,10 @@ when they succeeded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from devpulse.functions.json import member_text
+from devpulse.functions.json import is_json, member_text
 
 PAGE_KEY = ["poll_id", "page"]
 EVENT_ROW_COLUMNS = ["poll_id", "page", "pos", "fetched_at", "event_id", "event"]
@@ -22,7 +22,7 @@ def counted_pages(pages: DataFrame, max_pages: int = 3) -> DataFrame:
     Shuffles once, on poll_id: copies of a landed page are dropped within the
     same partitioning, and the per-poll stop page is a window over it.
     """
-    items = F.from_json(F.col("body"), "array<string>")
+    items = F.when(is_json(F.col("body")), F.from_json(F.col("body"), "array<string>"))
     distinct = pages.repartition("poll_id").distinct()
     good = (F.col("status") == 200) & F.col("items").isNotNull() & (F.col("page") <= max_pages)
     per_poll = Window.partitionBy("poll_id")
@@ -37,13 +37,24 @@ def counted_pages(pages: DataFrame, max_pages: int = 3) -> DataFrame:
     )
 
 
+def element_texts(body: Column, items: Column) -> Column:
+    """The elements as JSON text: reading them as strings drops the quotes of a string and
+    makes null a missing value."""
+    values = F.try_variant_get(F.try_parse_json(body), F.lit("$"), "array<variant>")
+    plain = F.forall(items, lambda item: F.coalesce(item.startswith("{"), F.lit(False)))
+    whole = F.zip_with(
+        items, values, lambda item, value: F.when(F.schema_of_variant(value).isin("STRING", "VOID"), F.to_json(value)).otherwise(item)
+    )
+    return F.when(plain & ~body.rlike(r'[\[,]\s*"\{'), items).otherwise(whole)
+
+
 def scan_event_pages(pages: DataFrame, max_pages: int = 3) -> DataFrame:
     """One row per element of each counted page: poll_id, page, pos (0-based),
     fetched_at, event_id (text, NULL when absent or null) and event (JSON text).
     Elements are kept whatever their content, repeats included."""
     counted = counted_pages(pages, max_pages)
     return counted.select(
-        "poll_id", "page", "fetched_at", F.posexplode("items").alias("pos", "event")
+        "poll_id", "page", "fetched_at", F.posexplode(element_texts(F.col("body"), F.col("items"))).alias("pos", "event")
     ).select(
         "poll_id",
         "page",

@@ -22,6 +22,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def as_messages(rows: DataFrame) -> DataFrame:
     """``key`` = UTF-8 bytes of event_id, ``value`` = UTF-8 bytes of the JSON,
     plus whatever arrival columns the rows carry."""

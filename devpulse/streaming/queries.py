@@ -23,7 +23,7 @@ from devpulse.plans.ingest import topic_to_table_enrich
 from devpulse.schemas import RAW_MESSAGES
 from devpulse.session import new_work_dir
 from devpulse.sources.topic import path_exists
-from devpulse.streaming.ledger import append_new_positions, read_ledger
+from devpulse.streaming.ledger import append_new_positions, batch_days, read_ledger
 from devpulse.streaming.sources import table_stream
 
 
@@ -127,8 +127,10 @@ def start_stream_error_counts_1h(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = append_new_positions(message_outcomes(batch), ledger, "day")
-        days = [r[0] for r in new.select("day").distinct().collect()]
+        outcomes = message_outcomes(batch).checkpoint()
+        append_new_positions(outcomes, ledger, "day")
+        # All days of the batch: a replay may find its positions recorded but not yet counted.
+        days = batch_days(outcomes, "day")
         if not days:
             return
         outcomes = read_ledger(spark, ledger, _OUTCOME_SCHEMA).where(F.col("day").isin(days))
@@ -169,8 +171,12 @@ def start_stream_topic_to_table(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         inserted = topic_to_table_enrich(batch, profile_responses, geocode_responses, table, quarantine_table)
-        if inserted_path is not None:
-            inserted.write.mode("overwrite").parquet(f"{inserted_path}/batch_id={batch_id}")
+        if inserted_path is None:
+            return
+        # A replayed batch inserts nothing; what it inserted before stays on record.
+        record = f"{inserted_path}/batch_id={batch_id}"
+        if not path_exists(batch.sparkSession, record) or not inserted.isEmpty():
+            inserted.write.mode("overwrite").parquet(record)
 
     writer = stream.writeStream.foreachBatch(write)
     if available_now:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from devpulse import schemas
 from devpulse.session import ensure_session
+from devpulse.sources.tables import table_path
+from devpulse.sources.topic import is_folder
 
 
 def table_stream(
@@ -20,6 +22,9 @@ def table_stream(
     """Stream the files of table ``name`` below ``tables_dir`` (``name.parquet``
     as a file or a folder of part files), in file order."""
     ensure_session(spark)
+    path = table_path(tables_dir, name)
+    if is_folder(spark, path):
+        return folder_stream(spark, path, name, max_files_per_trigger)
     reader = spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -99,9 +99,27 @@ def test_language_model_held_out_accuracy(spark, sf01):
 
 def test_rhythm_classifier_labels_every_unknown_actor(spark, sf01):
     events = activity_events(spark, sf01)
-    features = rhythm.rhythm_features(events)
+    features = rhythm.rhythm_features(events, min_events=1)
     unknown = features.where(F.col("known_country").isNull()).count()
     labelled = rhythm.actor_country_from_rhythm(events).collect()
     assert len(labelled) == unknown > 0
     countries = {r.known_country for r in features.where(F.col("known_country").isNotNull()).collect()}
     assert all(r.predicted_country in countries and 0.0 < r.probability <= 1.0 for r in labelled)
+
+
+def test_top_repos_of_equally_active_and_long_tailed_tables(spark):
+    even = spark.range(60_000).select(F.concat(F.lit("r"), F.col("id") % 20_000).alias("repo"))
+    assert sketches.approx_top_repos(even, 30).count() == 30
+    tailed = even.union(spark.range(9_000).select(F.lit("busy").alias("repo")))
+    top = sketches.approx_top_repos(tailed, 30).collect()
+    assert len(top) == 30 and top[0].repo == "busy" and abs(top[0].events_approx - 9_000) <= 0.0005 * 69_000
+
+
+def test_every_message_gets_a_row_and_unjudged_ones_no_language(spark):
+    # Messages made up for the test.
+    samples = spark.createDataFrame([("the cat and the dog", "en"), ("der Hund und die Katze", "de")], "text string, lang string")
+    texts = spark.createDataFrame([(1, "the dog"), (2, "die Katze"), (3, "2024"), (4, "  "), (5, "the dog")], "id int, text string")
+    model, languages = language.train_language_model(samples)
+    found = {r.id: (r.language, r.confidence) for r in language.classify_texts(texts, model, languages, ["id"]).collect()}
+    assert {i: lang for i, (lang, _) in found.items()} == {1: "en", 2: "de", 3: None, 4: None, 5: "en"}
+    assert 0.5 < found[1][1] <= 1 and found[3][1] is None

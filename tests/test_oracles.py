@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from devpulse.operators import activity, graph, monitoring, rollups, views
+from devpulse.operators import activity, graph, monitoring, regions, rollups, views
 from devpulse.plans import analyses, dashboards, stages
 from tests.compare import assert_same, duck
 
@@ -36,6 +36,8 @@ CASES = [
     ("repo_daily_activity", analyses.repo_daily_activity_job, activity.REPO_DAILY_ACTIVITY_SQL, False),
     ("actor_contribution_rank", analyses.actor_contribution_rank_job, activity.ACTOR_CONTRIBUTION_RANK_SQL, True),
     ("star_burst_detection_low", analyses.star_burst_detection_low_job, activity.STAR_BURST_DETECTION_LOW_SQL, False),
+    ("country_innovation_by_day", analyses.country_innovation_by_day_job, regions.COUNTRY_INNOVATION_BY_DAY_SQL, False),
+    ("repo_home_country", analyses.repo_home_country_job, regions.REPO_HOME_COUNTRY_SQL, False),
     ("star_burst_detection", analyses.star_burst_detection_job, activity.STAR_BURST_DETECTION_SQL, False),
 ]
 

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from devpulse.operators import decode, lookups
@@ -17,6 +18,7 @@ from devpulse.plans.event_table import (
     compact_old_days,
     create_store,
     read_events,
+    remove_replayed_events,
     write_events_by_day,
 )
 from devpulse.schemas import ACTIVITY_EVENTS, FEED_PAGES
@@ -199,3 +201,34 @@ def test_ingest_jobs_are_safe_to_rerun(spark, sf001):
     pages = tables.feed_pages(spark, sf001)
     assert feed_to_topic_ingest(pages, topic).count() > 0
     assert feed_to_topic_ingest(pages, topic).count() == 0
+
+
+def test_removing_replayed_events_touches_only_their_days(spark):
+    rows = [
+        event_row("a", T0), event_row("a", T0 + dt.timedelta(days=1)), event_row("a", T0 + dt.timedelta(days=3)),
+        event_row("b", T0 + dt.timedelta(days=1)), event_row("c", T0 + dt.timedelta(days=2)),
+    ]
+    table = fresh_table(spark, rows)
+    files = lambda day: set(spark.table(table).where(f"event_date = '{day}'").inputFiles())
+    before = files("2026-03-06")
+    for _ in range(2):
+        kept = remove_replayed_events(spark, table)
+        assert sorted((r.event_id, r.event_date.day) for r in kept.collect()) == [("a", 4), ("b", 5), ("c", 6)]
+    assert files("2026-03-06") == before
+
+
+@pytest.mark.parametrize(
+    ("text", "valid"),
+    [('{"a":1}', True), (' {"a": [1]} ', True), ('{"a":1}x', False), ('{"a":1}{"b":2}', False), ("{'a':1}", False), ('{"a":1} ]', False), ('{"a":1}, {"b":2}', False), ('{"a":1},"b":{}', False)],
+)
+def test_only_whole_objects_are_decoded(spark, text, valid):
+    # Deliberately malformed texts.
+    from devpulse.functions.json import is_json_object
+
+    assert spark.createDataFrame([(text,)], "t string").select(is_json_object(F.col("t"))).first()[0] is valid
+
+
+def test_page_elements_that_are_no_objects_stay_json(spark):
+    body = '[null, "abc", 7, {"id": "5", "b": 1, "a": 2}]'
+    pages = spark.createDataFrame([(1, 1, 200, T0, body), (2, 1, 200, T0, "[1] junk")], FEED_PAGES)
+    assert [r.event for r in sorted(scan_event_pages(pages).collect(), key=lambda r: r.pos)] == ["null", '"abc"', "7", '{"id":"5","b":1,"a":2}']

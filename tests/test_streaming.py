@@ -3,6 +3,7 @@ answer, and a restart from the checkpoint changes nothing."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -115,3 +116,25 @@ def test_stream_topic_to_table_equals_batch(spark, sf001):
     got = read_events(spark, f"{stream_store}.events").join(landed, ["time", "event_id"], "left_anti")
     cols = ["time", "event_id", "event_type", "actor", "repo", "detail", "country", "event_date"]
     assert sorted(spark_rows(got.select(*cols)), key=str) == sorted(spark_rows(want.select(*cols)), key=str)
+
+
+def test_a_table_stored_as_a_folder_streams_like_a_single_file(spark, sf01):
+    work = new_work_dir(spark, "test_folders")
+    raw = raw_messages(spark, sf01)
+    raw.repartition(3).write.parquet(f"{work}/tables/raw_messages.parquet")
+    counts = {tuple(sorted(map(tuple, queries.stream_error_counts_1h_job(spark, d).collect()))) for d in (sf01, f"{work}/tables")}
+    assert len(counts) == 1 and next(iter(counts))
+
+
+def test_error_counts_survive_a_stop_between_their_two_writes(spark, sf01, monkeypatch):
+    work = new_work_dir(spark, "test_stop")
+    split_into_files(raw_messages(spark, sf01), f"{work}/in", 1, ["timestamp", "partition", "offset"])
+    start = lambda: queries.run_to_end(
+        queries.start_stream_error_counts_1h(folder_stream(spark, f"{work}/in", "raw_messages"), f"{work}/sink", f"{work}/ck", True)
+    )
+    with monkeypatch.context() as stop:
+        stop.setattr(queries, "hourly_counts", lambda outcomes: 1 / 0)
+        with pytest.raises(Exception, match="ZeroDivision"):
+            start()
+    start()
+    assert spark.read.parquet(f"{work}/sink/counts").agg(F.sum("messages")).first()[0] == raw_messages(spark, sf01).distinct().count()
