@@ -21,7 +21,9 @@ common to be leaks and are left out, as are null items.  Null texts hold nothing
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -36,6 +38,8 @@ _COMMON = 1 / 6
 _WALKS, _SAMPLES, _PLACES = 3, 24, 6
 _BLOCK_CHARS = 8_000_000
 _SLICE = 1 << 20
+#: Windows walked through at a time.
+_WINDOWS = 8192
 
 
 def normalised(text: str | None) -> str:
@@ -124,38 +128,56 @@ class ItemIndex:
                 keys.append(key)
         return np.array(keys)
 
-    def find(self, text: str | None) -> list[tuple[int, int]]:
-        """The items that ``text`` holds, each with its least number of edits."""
-        text = normalised(text)
-        found: dict[int, int] = {}
-        if self.groups and len(text) >= MIN_CHARS // 2:
-            points = _points(text)
-            reach = 2 * self.groups[-1][0]
-            for start in range(0, len(points), _SLICE):
-                self._search(text, points, start, min(start + _SLICE, len(points)), reach, found)
-        return [(self.items[i][0], edits) for i, edits in sorted(found.items())]
+    def find(self, texts: Iterable[str | None]) -> list[list[tuple[int, int]]]:
+        """For each text the items that it holds, each with its least number of edits.
 
-    def _search(self, text: str, points: np.ndarray, start: int, stop: int, reach: int, found: dict[int, int]) -> None:
-        part = points[start : stop + reach]
+        The windows of many texts are walked through together."""
+        texts = list(map(normalised, texts))
+        found: list[dict[int, int]] = [{} for _ in texts]
+        waiting: list[list[tuple[int, np.ndarray, np.ndarray]]] = [[] for _ in self.groups]
+        for number, text in enumerate(texts):
+            points = _points(text)
+            for start in range(0, len(points) if self.groups else 0, _SLICE):
+                for group, begins, windows in self._likely(points, start):
+                    waiting[group].append((number, begins, windows))
+                    if sum(len(begins) for _, begins, _ in waiting[group]) >= _WINDOWS:
+                        self._match(group, waiting[group], texts, found)
+                        waiting[group] = []
+        for group, windows in enumerate(waiting):
+            self._match(group, windows, texts, found)
+        return [[(self.items[i][0], edits) for i, edits in sorted(own.items())] for own in found]
+
+    def _likely(self, points: np.ndarray, start: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Windows that start in a slice of a text and share enough runs with the items."""
+        part = points[start : start + _SLICE + 2 * self.groups[-1][0]]
         if len(part) < _GRAM:
             return
         seen = np.concatenate(([0], np.cumsum(self.common[_gram_places(part)])))
-        for (length, first, _), (places, tables) in zip(self.groups, self.keys, strict=True):
+        for group, (length, *_) in enumerate(self.groups):
             grams = min(length - _GRAM + 1, len(seen) - 1)
             likely = np.flatnonzero(seen[grams:] - seen[:-grams] >= max(1, _COMMON * grams))
             # Items start where words do.
-            likely = likely[(likely == 0) | (part[likely - 1] == 32)]
-            likely = likely[likely < stop - start]
-            for at in range(0, len(likely), 4096):
-                begins = likely[at : at + 4096]
-                padded = np.concatenate((part, np.zeros(length, np.uint32)))
-                windows = padded[begins[:, None] + np.arange(length)]
-                met = set()
-                for key, (known, order) in zip(self.sampled(windows, places), tables, strict=True):
-                    low, high = np.searchsorted(known, key), np.searchsorted(known, key, "right")
-                    for i in np.flatnonzero(high > low).tolist():
-                        met.update((first + int(k), int(begins[i]) + start) for k in order[low[i] : high[i]])
-                self._verify(text, sorted(met), found)
+            likely = likely[((likely == 0) | (part[likely - 1] == 32)) & (likely < _SLICE)]
+            padded = np.concatenate((part, np.zeros(length, np.uint32))) if len(likely) else part
+            for at in range(0, len(likely), _WINDOWS):
+                begins = likely[at : at + _WINDOWS]
+                yield group, begins + start, padded[begins[:, None] + np.arange(length)]
+
+    def _match(self, group: int, waiting: list, texts: list[str], found: list[dict[int, int]]) -> None:
+        """Compare the windows with the items that have an equal key."""
+        if not waiting:
+            return
+        first, (places, tables) = self.groups[group][1], self.keys[group]
+        begins = np.concatenate([begins for _, begins, _ in waiting])
+        owners = np.repeat([number for number, *_ in waiting], [len(begins) for _, begins, _ in waiting])
+        met = set()
+        keys = self.sampled(np.concatenate([windows for *_, windows in waiting]), places)
+        for key, (known, order) in zip(keys, tables, strict=True):
+            low, high = np.searchsorted(known, key), np.searchsorted(known, key, "right")
+            for i in np.flatnonzero(high > low).tolist():
+                met.update((int(owners[i]), first + int(k), int(begins[i])) for k in order[low[i] : high[i]])
+        for number, hits in groupby(sorted(met), key=itemgetter(0)):
+            self._verify(texts[number], [hit[1:] for hit in hits], found[number])
 
     def _verify(self, text: str, met: list[tuple[int, int]], found: dict[int, int]) -> None:
         checked = (-1, 0)
@@ -192,7 +214,7 @@ def leaked_items(text: Column, benchmark: DataFrame, max_edits: float = 0.1) ->
         def find(texts: pd.Series) -> pd.Series:
             if not indexes:
                 indexes.append(ItemIndex(shared.value, max_edits))
-            return pd.Series([[{"item_id": i, "edits": e} for i, e in indexes[0].find(text)] for text in texts], dtype=object)
+            return pd.Series([[{"item_id": i, "edits": e} for i, e in own] for own in indexes[0].find(texts)], dtype=object)
 
         return find(text)
 

@@ -69,4 +69,4 @@ def test_odd_rows(spark):
         (i, j, 0) for i in (0, 3, 3, 5) for j in (0, 1)
     )
     assert find_leaks(documents, benchmark.limit(0)).collect() == []
-    assert ItemIndex([], 0.1).find(item) == []
+    assert ItemIndex([], 0.1).find([item]) == [[]]
