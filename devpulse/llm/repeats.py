@@ -246,7 +246,7 @@ def _count_windows(contents: DataFrame, length: int) -> DataFrame:
                 )
 
     windows = contents.mapInArrow(hashed, "run bigint, hash bigint, owner bigint, first int, window int, copies int")
-    repeated = windows.groupBy("run", "hash").agg(F.sum("copies").alias("n")).where("n > 1").select("run", "hash")
+    repeated = windows.groupBy("run", "hash").agg(F.sum("copies").alias("n")).where("n > 1").select("run", "hash").checkpoint()
     return (
         windows.where("copies = 1")
         .join(repeated, ["run", "hash"], "left_semi")
@@ -261,7 +261,9 @@ def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
 
     ``texts`` has owner (a number that equal owner and text share) and text."""
     segments = _segments(texts, length)
-    runs = segments.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run")
+    # Written first, so that the join reads both sides from exchanges of its own: only then
+    # can Spark split the run that a large share of all texts holds.
+    runs = segments.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run").checkpoint()
     known = segments.join(runs, "run", "left_semi").checkpoint()
     contents = known.groupBy("run", "whole").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("owner", "first", "more", "at")).alias("one")
