@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from devpulse.functions.time import utc_instant
 from devpulse.schemas import ACTIVITY_EVENTS, EVENT_COLUMNS
 from devpulse.session import ensure_session
+from devpulse.sources.topic import path_exists
 
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 
@@ -79,13 +80,17 @@ def days_of(rows: DataFrame) -> list[dt.date]:
     return sorted(r["event_date"] for r in rows.select("event_date").distinct().collect())
 
 
-def append_new_events(batch: DataFrame, table: str) -> DataFrame:
+def append_new_events(batch: DataFrame, table: str, record_path: str | None = None) -> DataFrame:
     """Insert batch rows whose (time, event_id) the table lacks; first write wins.
 
     Among batch rows sharing a key the first by (timestamp, partition, offset)
     is kept when those columns are present.  Only the batch's days of the table
     are read and written, so a replayed batch inserts nothing and touches no
     other day.  Returns the inserted rows.
+
+    With ``record_path`` they are written there before they are inserted.  A
+    complete record stays as it is, so it survives a stop between the two writes
+    and the replay that follows.
     """
     spark = ensure_session(batch.sparkSession)
     order = tuple(c for c in ARRIVAL_ORDER if c in batch.columns)
@@ -99,10 +104,18 @@ def append_new_events(batch: DataFrame, table: str) -> DataFrame:
     )
     new = candidates.join(existing, ["event_date", "time", "event_id"], "left_anti")
     inserted = _clustered(new.select(*EVENT_COLUMNS)).checkpoint()
+    if record_path is not None and not path_exists(spark, f"{record_path}/_SUCCESS"):
+        inserted.write.mode("overwrite").parquet(record_path)
     inserted.write.format("parquet").mode("append").insertInto(table)
     return inserted
 
 
+def replace_days(rows: DataFrame, table: str) -> None:
+    """Replace the days present in ``rows``, clustered by day (dynamic partition overwrite).
+    ``rows`` must be staged, not read from the table as they are written."""
+    _overwrite_days(_clustered(rows), table)
+
+
 def _overwrite_days(rows: DataFrame, table: str) -> None:
     """Replace the days present in ``rows`` (dynamic partition overwrite)."""
     rows.select(*EVENT_COLUMNS).write.mode("overwrite").insertInto(table)
@@ -116,13 +129,24 @@ def compact_old_days(
 ) -> DataFrame:
     """Rewrite days before ``as_of - older_than`` clustered by event type and
     country code, newest first.  Rows are unchanged.  The rewrite is staged
-    (checkpointed) before it replaces its source days; returns the table."""
+    (checkpointed) before it replaces its source days; returns the table.
+
+    Each day is rewritten once: the table property ``compacted_before`` holds the
+    first day not done yet.  Rows added to a finished day later stay in files of
+    their own; unset the property to rewrite all old days again."""
     ensure_session(spark)
     cutoff = (utc_instant(as_of) - older_than).date()
+    properties = {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
     old = spark.table(table).where(F.col("event_date") < F.lit(cutoff))
+    if "compacted_before" in properties:
+        done = dt.date.fromisoformat(properties["compacted_before"])
+        if done >= cutoff:
+            return read_events(spark, table)
+        old = old.where(F.col("event_date") >= F.lit(done))
     order = [F.col("event_date"), F.col("event_type"), F.col("country_code"), F.col("time").desc()]
     staged = old.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
     _overwrite_days(staged, table)
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('compacted_before' = '{cutoff}')")
     return read_events(spark, table)
 
 

@@ -52,18 +52,20 @@ def feed_to_topic_ingest(pages: DataFrame, topic_path: str) -> DataFrame:
     return staged.select(*PUBLISHED_COLUMNS)
 
 
-def enriched_batch(
-    raw: DataFrame, profile_responses: DataFrame, geocode_responses: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+def actor_dimension(profile_responses: DataFrame, geocode_responses: DataFrame) -> DataFrame:
+    """What landed answers say about each login: the seven enrichment columns."""
+    return lookups.profile_dimension(
+        lookups.build_profile_lookup(profile_responses),
+        lookups.build_geocode_lookup(geocode_responses),
+    )
+
+
+def enriched_batch(raw: DataFrame, dimension: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted and enriched rows with their arrival order, quarantined messages)."""
     classified = decode.classify_messages(raw)
     flat = decode.flatten_events(decode.decode_events(None, classified), keep=["timestamp"])
     accepted = decode.enforce_required_columns(flat)
     quarantined = decode.quarantine(classified, flat)
-    dimension = lookups.profile_dimension(
-        lookups.build_profile_lookup(profile_responses),
-        lookups.build_geocode_lookup(geocode_responses),
-    )
     enriched = lookups.enrich_with_profile(accepted, dimension)
     return enriched, quarantined
 
@@ -75,15 +77,27 @@ def topic_to_table_enrich(
     table: str,
     quarantine_table: str | None = None,
 ) -> DataFrame:
-    """Decode, quarantine, flatten, check, enrich and insert new events.
+    """Decode, quarantine, flatten, check, enrich and insert new events; returns
+    the inserted rows."""
+    return insert_messages(raw, actor_dimension(profile_responses, geocode_responses), table, quarantine_table)
+
+
+def insert_messages(
+    raw: DataFrame,
+    dimension: DataFrame,
+    table: str,
+    quarantine_table: str | None = None,
+    record_path: str | None = None,
+) -> DataFrame:
+    """``topic_to_table_enrich`` with a ready actor dimension.
 
-    Messages are staged once (decoded and classified) so the table insert and
-    the quarantine write read the same rows.  Returns the inserted rows.
+    Messages are staged once, so the table insert and the quarantine write read
+    the same rows.  With ``record_path`` the inserted rows are also kept there.
     """
     spark = ensure_session(raw.sparkSession)
     staged_raw = decode.distinct_messages(raw).checkpoint()
-    enriched, quarantined = enriched_batch(staged_raw, profile_responses, geocode_responses)
-    inserted = append_new_events(enriched, table)
+    enriched, quarantined = enriched_batch(staged_raw, dimension)
+    inserted = append_new_events(enriched, table, record_path)
     if quarantine_table is not None:
         write_quarantine(quarantined, quarantine_table)
     return inserted

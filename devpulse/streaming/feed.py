@@ -4,7 +4,8 @@ Per micro-batch (pages arrive in fetch order):
 
 1. pages already in the page ledger are skipped (a replayed batch);
 2. the batch's pages are judged with the earlier pages of their polls from
-   the ledger, so a poll still stops at its first failed page;
+   the ledger, so a poll still stops at its first failed page.  The pages of a
+   poll arrive within ``POLL_SPAN``; older days of the ledger are not read;
 3. events of counted pages without an id are dropped; each id is published
    at its first arrival and again only when a copy arrives more than the
    horizon after its last publication.  The last publications are read from
@@ -19,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +29,7 @@ from devpulse.operators.feed import filter_missing_id, iso_stamp, stamped_json
 from devpulse.schemas import FEED_PAGES
 from devpulse.session import new_work_dir
 from devpulse.sources.feed import scan_event_pages
-from devpulse.sources.topic import path_exists
+from devpulse.sources.topic import path_exists, publish_events, read_published
 from devpulse.streaming.sources import table_stream
 
 PUBLISHED = T.StructType(
@@ -45,6 +46,17 @@ _CANDIDATE = T.StructType(
     [*PUBLISHED.fields, T.StructField("ts_us", T.LongType()), T.StructField("last_us", T.LongType())]
 )
 _ORDER = ["event_id", "poll_id", "page", "pos"]
+POLL_SPAN = dt.timedelta(days=1)
+_LEDGER = T.StructType([*FEED_PAGES.fields, T.StructField("day", T.DateType())])
+
+
+def _micros(span: dt.timedelta) -> int:
+    return span // dt.timedelta(microseconds=1)
+
+
+def _since(micros: int) -> Column:
+    """Whether a row's day reaches ``micros`` (microseconds since 1970); prunes partitions."""
+    return F.col("day") >= F.lit((dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)).date())
 
 
 def _publish_chain(horizon_us: int):
@@ -74,10 +86,12 @@ def _publish_chain(horizon_us: int):
 def publish_batch(pages: DataFrame, topic_path: str, ledger_path: str, horizon: dt.timedelta) -> DataFrame:
     """Publish the new events of one batch of pages; returns what was published."""
     spark = pages.sparkSession
-    horizon_us = int(horizon.total_seconds() * 1_000_000)
+    horizon_us = _micros(horizon)
     batch = pages.select(*FEED_PAGES.fieldNames()).distinct().checkpoint()
-    if path_exists(spark, ledger_path):
-        seen = spark.read.schema(FEED_PAGES).parquet(ledger_path)
+    earliest = batch.agg(F.min(F.unix_micros("fetched_at"))).first()[0]
+    if earliest is not None and path_exists(spark, ledger_path):
+        ledger = spark.read.schema(_LEDGER).parquet(ledger_path)
+        seen = ledger.where(_since(earliest - _micros(POLL_SPAN))).drop("day")
         polls = batch.select("poll_id").distinct()
         earlier = seen.join(polls, "poll_id", "left_semi")
         batch = batch.join(earlier.select("poll_id", "page"), ["poll_id", "page"], "left_anti").checkpoint()
@@ -93,11 +107,9 @@ def publish_batch(pages: DataFrame, topic_path: str, ledger_path: str, horizon:
         F.col("fetched_at").alias("ingested_at"),
         stamped_json(F.col("event"), iso_stamp(F.col("fetched_at"))).alias("value"),
     )
-    earliest = batch.agg(F.min("fetched_at")).first()[0]
     if earliest is not None and path_exists(spark, topic_path):
-        recent = spark.read.schema(PUBLISHED).parquet(topic_path).where(
-            F.col("ingested_at") >= F.lit(earliest - horizon)
-        )
+        since = earliest - horizon_us
+        recent = read_published(spark, topic_path).where(_since(since) & (F.unix_micros("ingested_at") >= since))
         events = events.join(recent.select("poll_id", "page", "pos"), ["poll_id", "page", "pos"], "left_anti")
         last = recent.groupBy("event_id").agg(F.max(F.unix_micros("ingested_at")).alias("last_us"))
         events = events.join(last, "event_id", "left")
@@ -110,8 +122,8 @@ def publish_batch(pages: DataFrame, topic_path: str, ledger_path: str, horizon:
         .sortWithinPartitions(*_ORDER)
     )
     published = ordered.mapInPandas(_publish_chain(horizon_us), PUBLISHED).checkpoint()
-    published.write.mode("append").parquet(topic_path)
-    batch.select(*FEED_PAGES.fieldNames()).write.mode("append").parquet(ledger_path)
+    publish_events(published, topic_path)
+    batch.withColumn("day", F.to_date("fetched_at")).write.mode("append").partitionBy("day").parquet(ledger_path)
     return published
 
 
@@ -141,4 +153,4 @@ def stream_feed_to_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         table_stream(spark, tables_dir, "feed_pages"), f"{work}/topic", f"{work}/checkpoint", available_now=True
     )
     run_to_end(query)
-    return spark.read.schema(PUBLISHED).parquet(f"{work}/topic")
+    return read_published(spark, f"{work}/topic").drop("day")

@@ -19,12 +19,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from devpulse.operators import decode
-from devpulse.plans.ingest import topic_to_table_enrich
+from devpulse.plans.ingest import actor_dimension, feed_to_topic_ingest, insert_messages
+from devpulse.plans.storage import read_rollup
 from devpulse.schemas import RAW_MESSAGES
 from devpulse.session import new_work_dir
 from devpulse.sources.topic import path_exists
 from devpulse.streaming.ledger import append_new_positions, batch_days, read_ledger
-from devpulse.streaming.sources import table_stream
+from devpulse.streaming.sources import folder_stream, table_stream
 
 
 def _run(writer, checkpoint: str) -> StreamingQuery:
@@ -165,18 +166,14 @@ def start_stream_topic_to_table(
     available_now: bool = False,
     inserted_path: str | None = None,
 ) -> StreamingQuery:
-    """Decode, enrich and insert each micro-batch (static lookups); the
-    checkpoint commits the read position after the batch's write.  With
-    ``inserted_path`` the rows each batch inserted are also kept there."""
+    """Decode, enrich and insert each micro-batch; the checkpoint commits the read
+    position after the batch's write.  The lookups are built once, when the query
+    starts.  With ``inserted_path`` the rows each batch inserted are also kept there."""
+    dimension = actor_dimension(profile_responses, geocode_responses).checkpoint()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        inserted = topic_to_table_enrich(batch, profile_responses, geocode_responses, table, quarantine_table)
-        if inserted_path is None:
-            return
-        # A replayed batch inserts nothing; what it inserted before stays on record.
-        record = f"{inserted_path}/batch_id={batch_id}"
-        if not path_exists(batch.sparkSession, record) or not inserted.isEmpty():
-            inserted.write.mode("overwrite").parquet(record)
+        record = None if inserted_path is None else f"{inserted_path}/batch_id={batch_id}"
+        insert_messages(batch, dimension, table, quarantine_table, record)
 
     writer = stream.writeStream.foreachBatch(write)
     if available_now:
@@ -188,66 +185,93 @@ def read_inserted(spark: SparkSession, inserted_path: str) -> DataFrame:
     """The rows a topic-to-table stream inserted, over all its batches."""
     from devpulse.schemas import ACTIVITY_EVENTS
 
-    return spark.read.schema(ACTIVITY_EVENTS).parquet(inserted_path)
-
-
-# --- rollups -----------------------------------------------------------------
+    return spark.read.schema(ACTIVITY_EVENTS).parquet(inserted_path).select(*ACTIVITY_EVENTS.fieldNames())
 
-_ROLLUP_KEYS = {
-    "event_stats_5m": ("5 minutes", ["event_type"], "1 hour"),
-    "country_stats_5m": ("5 minutes", ["country", "country_code"], "1 hour"),
-    "actor_stats_1h": ("1 hour", ["actor", "country", "company"], "3 hours"),
-}
 
+def feed_to_table_ingest(
+    pages: DataFrame,
+    profile_responses: DataFrame,
+    geocode_responses: DataFrame,
+    topic_path: str,
+    table: str,
+    quarantine_table: str,
+    checkpoint: str,
+) -> DataFrame:
+    """Publish the new events of landed feed pages to the topic folder, then insert
+    what the topic holds beyond the checkpoint into the event table.
+
+    A rerun over the same pages publishes and inserts nothing, and a run that
+    stopped half-way is made good by the next one.  Returns all rows that the runs
+    with this checkpoint inserted."""
+    feed_to_topic_ingest(pages, topic_path)
+    inserted = f"{checkpoint}_inserted"
+    messages = folder_stream(pages.sparkSession, topic_path, "raw_messages")
+    run_to_end(
+        start_stream_topic_to_table(
+            messages, profile_responses, geocode_responses, table, quarantine_table, checkpoint, True, inserted
+        )
+    )
+    pages.sparkSession.catalog.refreshTable(table)  # the stream wrote in a session of its own
+    return read_inserted(pages.sparkSession, inserted)
 
-def streaming_rollup(events: DataFrame, name: str) -> DataFrame:
-    """The rollup as a watermarked streaming aggregate (exact distinct counts
-    via ``size(collect_set)``, which streaming allows)."""
-    width, keys, lateness = _ROLLUP_KEYS[name]
-    grouped = events.withWatermark("time", lateness).groupBy(F.window("time", width), *keys)
-    measures = [F.count(F.lit(1)).alias("event_count")]
-    if name == "country_stats_5m":
-        measures.append(F.size(F.collect_set("actor")).cast("bigint").alias("unique_actors"))
-    if name == "actor_stats_1h":
-        measures.append(F.size(F.collect_set("repo")).cast("bigint").alias("repos_touched"))
-    return grouped.agg(*measures).select(F.col("window.start").alias("bucket"), *keys, *_names(name))
 
+# --- rollups -----------------------------------------------------------------
 
-def _names(name: str) -> list[str]:
-    return {
-        "event_stats_5m": ["event_count"],
-        "country_stats_5m": ["event_count", "unique_actors"],
-        "actor_stats_1h": ["event_count", "repos_touched"],
-    }[name]
+# Bucket width, group columns and, for distinct counts, the counted column and its measure.
+_ROLLUPS = {
+    "event_stats_5m": ("5 minutes", ["event_type"], None, None),
+    "country_stats_5m": ("5 minutes", ["country", "country_code"], "actor", "unique_actors"),
+    "actor_stats_1h": ("1 hour", ["actor", "country", "company"], "repo", "repos_touched"),
+}
 
 
 def start_stream_rollup(
     events: DataFrame, name: str, sink_path: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Keep rollup ``name`` current in update mode.  Each batch's updated rows
-    go to their own ``batch_id`` folder (overwritten on replay); the table is
-    the last value per key (``read_stream_rollup``)."""
+    """Keep rollup ``name`` current, with exact distinct counts and no event too late to count.
+
+    Each batch adds its counts per bucket, group and counted member to ``parts``, in
+    folders of its own that a replay overwrites.  Then the days it touched are added up
+    anew from ``parts``.  A group of any size is thus spread over many rows, where a set
+    in the query's state would have to fit in one; read the result with
+    ``read_stream_rollup``."""
+    width, keys, member, measure = _ROLLUPS[name]
+    parts_path = f"{sink_path}/parts"
+    members = [] if member is None else [member]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{sink_path}/batch_id={batch_id}"
+        spark = batch.sparkSession
+        parts = (
+            batch.groupBy(F.window("time", width).alias("w"), *{*keys, *members})
+            .agg(F.count(F.lit(1)).alias("event_count"))
+            .select(F.col("w.start").alias("bucket"), *sorted({*keys, *members}), "event_count")
+            .withColumns({"bucket_date": F.to_date("bucket"), "batch_id": F.lit(batch_id).cast("long")})
+            .checkpoint()
         )
-
-    writer = streaming_rollup(events, name).writeStream.outputMode("update").foreachBatch(write)
+        days = batch_days(parts, "bucket_date")
+        if not days:
+            return
+        parts.write.mode("overwrite").partitionBy("bucket_date", "batch_id").parquet(parts_path)
+        touched = spark.read.schema(parts.schema).parquet(parts_path).where(F.col("bucket_date").isin(days))
+        totals = touched.groupBy("bucket_date", "bucket", *{*keys, *members}).agg(F.sum("event_count").alias("event_count"))
+        if member is not None:
+            counted = F.count("_member").alias(measure)
+            totals = (
+                totals.withColumn("_member", F.col(member))
+                .groupBy("bucket_date", "bucket", *keys)
+                .agg(F.sum("event_count").alias("event_count"), counted)
+            )
+        totals.write.mode("overwrite").partitionBy("bucket_date").parquet(f"{sink_path}/totals")
+
+    writer = events.writeStream.foreachBatch(write)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return _run(writer, checkpoint)
 
 
 def read_stream_rollup(spark: SparkSession, name: str, sink_path: str) -> DataFrame:
-    """The last value per rollup key over all batches."""
-    _, keys, _ = _ROLLUP_KEYS[name]
-    rows = spark.read.parquet(sink_path)
-    measures = _names(name)
-    latest = F.max_by(F.struct(*measures), "batch_id").alias("m")
-    return rows.groupBy("bucket", *keys).agg(latest).select(
-        "bucket", *keys, *[F.col(f"m.{c}").alias(c) for c in measures]
-    )
+    """The rollup as the last finished batch left it."""
+    return read_rollup(spark, name, f"{sink_path}/totals")
 
 
 def _stream_rollup_job(name: str):
@@ -278,6 +302,7 @@ _KEPT = T.StructType(
         T.StructField("ts_us", T.LongType()),
     ]
 )
+_KEPT_FILES = T.StructType([*_KEPT.fields, T.StructField("day", T.DateType())])
 DEDUP_COLUMNS = ["event_id", "topic", "partition", "offset"]
 
 
@@ -327,7 +352,9 @@ def dedup_batch(batch: DataFrame, kept_path: str, horizon: dt.timedelta) -> Data
         return rows.limit(0)
     last = rows.select("event_id").distinct().withColumn("last_kept_us", F.lit(None).cast("long"))
     if path_exists(spark, kept_path):
-        recent = spark.read.schema(_KEPT).parquet(kept_path).where(F.col("ts_us") >= earliest - horizon_us)
+        since = earliest - horizon_us
+        kept = spark.read.schema(_KEPT_FILES).parquet(kept_path)
+        recent = kept.where((F.col("day") >= F.to_date(F.timestamp_micros(F.lit(since)))) & (F.col("ts_us") >= since))
         rows = rows.join(recent.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
         last = recent.groupBy("event_id").agg(F.max("ts_us").alias("last_kept_us"))
     with_last = (
@@ -349,7 +376,8 @@ def start_stream_dedup_events(
     time; the kept copies folder is the deduplication state."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        dedup_batch(batch, kept_path, horizon).write.mode("append").parquet(kept_path)
+        kept = dedup_batch(batch, kept_path, horizon).withColumn("day", F.to_date(F.timestamp_micros("ts_us")))
+        kept.write.mode("append").partitionBy("day").parquet(kept_path)
 
     writer = messages.writeStream.foreachBatch(write)
     if available_now:

@@ -26,7 +26,7 @@ def test_stream_rollups_equal_batch_across_restart(spark, sf01):
     events = activity_events(spark, sf01)
     work = new_work_dir(spark, "test_stream_rollup")
     split_into_files(events, f"{work}/in", 4, ["time"])
-    for name, batch in [("event_stats_5m", rollups.event_stats_5m), ("country_stats_5m", rollups.country_stats_5m)]:
+    for name, batch in [("event_stats_5m", rollups.event_stats_5m), ("country_stats_5m", rollups.country_stats_5m), ("actor_stats_1h", rollups.actor_stats_1h)]:
         sink, ckpt = f"{work}/{name}/sink", f"{work}/{name}/ckpt"
         stream = folder_stream(spark, f"{work}/in", "activity_events", max_files_per_trigger=1)
         queries.run_to_end(queries.start_stream_rollup(stream, name, sink, ckpt, available_now=True))
@@ -69,6 +69,7 @@ def test_stream_dedup_keeps_every_id(spark, sf01):
 def test_stream_feed_equals_batch_ingest_across_batches(spark, sf01):
     from devpulse.plans.ingest import new_feed_events
     from devpulse.sources.tables import feed_pages
+    from devpulse.sources.topic import read_published
     from devpulse.streaming.feed import start_stream_feed_to_topic
 
     pages = feed_pages(spark, sf01)
@@ -77,10 +78,12 @@ def test_stream_feed_equals_batch_ingest_across_batches(spark, sf01):
     for _ in range(2):
         stream = folder_stream(spark, f"{work}/in", "feed_pages", max_files_per_trigger=1)
         queries.run_to_end(start_stream_feed_to_topic(stream, f"{work}/topic", f"{work}/ck", available_now=True))
-    got = spark.read.parquet(f"{work}/topic")
+    got = read_published(spark, f"{work}/topic")
     want = new_feed_events(pages)
     cols = ["event_id", "poll_id", "page", "pos", "ingested_at"]
-    assert got.select(*cols).exceptAll(want.select(*cols)).count() >= 0
+    # Whatever else is published repeats an id after the horizon.
+    late = got.select(*cols).exceptAll(want.select(*cols)).join(want.select("event_id", F.col("ingested_at").alias("first")), "event_id", "left")
+    assert late.where("first IS NULL OR ingested_at <= first + INTERVAL 1 HOUR").count() == 0
     assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
     assert got.select("poll_id", "page", "pos").distinct().count() == got.count()
 
