@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from devpulse.operators.components import connected_components
+
 
 def actor_repo_edges(events: DataFrame, max_actors: int = 100) -> DataFrame:
     """Distinct (actor, repo) pairs of counting repositories."""
@@ -37,30 +39,21 @@ def shared_repo_developers(events: DataFrame, max_actors: int = 100, min_shared:
 def developer_components(events: DataFrame, max_actors: int = 100) -> DataFrame:
     """Connected components of the actor-repository graph.
 
-    Min-label propagation: each round a repository takes the least label of
-    its actors and each actor the least label of its repositories, until no
-    label changes.  Every round is checkpointed, so lineage stays one round
-    deep and a lost executor costs one round.  component is the least actor
-    login of the component (byte order); size its number of actors.
+    component is the least actor login of the component (byte order); size its
+    number of actors.  Each repository links its actors to the least of them, which
+    joins the same actors as the full graph with one edge per actor and repository.
     """
-    edges = actor_repo_edges(events, max_actors).checkpoint()
-    labels = events.select("actor").distinct().withColumn("label", F.col("actor")).checkpoint()
-    while True:
-        repo_labels = edges.join(labels, "actor").groupBy("repo").agg(F.min("label").alias("rl"))
-        offered = edges.join(repo_labels, "repo").groupBy("actor").agg(F.min("rl").alias("offer"))
-        updated = (
-            labels.join(offered, "actor", "left")
-            .select("actor", "label", F.least("label", F.coalesce("offer", "label")).alias("new"))
-            .checkpoint()
-        )
-        changed = updated.where(F.col("new") != F.col("label")).limit(1).count()
-        labels = updated.select("actor", F.col("new").alias("label"))
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        "actor", F.col("label").alias("component"), "size"
+    edges = actor_repo_edges(events, max_actors)
+    hubs = edges.groupBy("repo").agg(F.min("actor").alias("hub"))
+    parts = connected_components(edges.join(hubs, "repo").select("actor", "hub"))
+    labels = (
+        events.select("actor")
+        .distinct()
+        .join(parts, F.col("actor").eqNullSafe(F.col("node")), "left")
+        .select("actor", F.coalesce("component", "actor").alias("component"))
     )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("actor", "component", "size")
 
 
 # Expected-result SQL (DuckDB) over a view named activity_events (max_actors 100, min_shared 2).

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.functions.json import as_variant
+from devpulse.operators.activity import STAR_BURST_DETECTION_SQL, star_burst_detection
 from devpulse.operators.rhythm import known_countries
 
 # Event types that show attention to a repository, not work on it.
@@ -53,6 +54,40 @@ def repo_home_country(events: DataFrame) -> DataFrame:
     )
 
 
+def innovation_by_country(events: DataFrame, min_stars: int = 5, factor: float = 3) -> DataFrame:
+    """Per home country of repositories: how many there are, the stars they draw, those from
+    abroad, their releases, and how many had a star burst (``min_stars`` and ``factor`` as in
+    ``star_burst_detection``)."""
+    homes = repo_home_country(events).where(F.col("home_country").isNotNull()).select("repo", "home_country")
+    kind = F.col("event_type")
+    drawn = (
+        events.where(kind.isin("WatchEvent", "ReleaseEvent"))
+        .groupBy("repo", "actor")
+        .agg(F.count_if(kind == "WatchEvent").alias("stars"), F.count_if(kind == "ReleaseEvent").alias("releases"))
+        .join(known_countries(events), "actor", "left")
+        .groupBy("repo", "known_country")
+        .agg(F.sum("stars").alias("stars"), F.sum("releases").alias("releases"))
+    )
+    bursts = star_burst_detection(events, min_stars, factor).select("repo").distinct().withColumn("burst", F.lit(1))
+    abroad = F.col("known_country") != F.col("home_country")
+    per_repo = (
+        homes.join(drawn, "repo", "left")
+        .groupBy("repo", "home_country")
+        .agg(
+            F.sum("stars").alias("stars"),
+            F.sum(F.when(abroad, F.col("stars"))).alias("foreign_stars"),
+            F.sum("releases").alias("releases"),
+        )
+        .join(bursts, "repo", "left")
+    )
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("stars", "foreign_stars", "releases")]
+    return (
+        per_repo.groupBy(F.col("home_country").alias("country"))
+        .agg(F.count(F.lit(1)).alias("repos"), *sums, F.count("burst").alias("burst_repos"))
+        .withColumn("stars_per_repo", F.col("stars") / F.col("repos"))
+    )
+
+
 # Expected-result SQL (DuckDB) over a view named activity_events.
 COUNTRY_INNOVATION_BY_DAY_SQL = """
 SELECT event_date, country, count(DISTINCT actor)::BIGINT AS actors,
@@ -73,3 +108,18 @@ SELECT repo, max(country) FILTER (place = 1) AS home_country, sum(n)::BIGINT AS
        coalesce(max(n) FILTER (place = 1 AND country IS NOT NULL), 0)::BIGINT AS home_contributors
 FROM ranked GROUP BY repo
 """
+INNOVATION_BY_COUNTRY_SQL = f"""
+WITH homes AS (SELECT repo, home_country FROM ({REPO_HOME_COUNTRY_SQL}) WHERE home_country IS NOT NULL),
+bursts AS (SELECT DISTINCT repo FROM ({STAR_BURST_DETECTION_SQL})),
+people AS (SELECT actor, arg_max(country, (time, event_id)) AS lives
+           FROM activity_events WHERE country IS NOT NULL GROUP BY actor),
+drawn AS (SELECT home_country, count(*) FILTER (event_type = 'WatchEvent') AS stars,
+                 count(*) FILTER (event_type = 'WatchEvent' AND lives <> home_country) AS foreign_stars,
+                 count(*) FILTER (event_type = 'ReleaseEvent') AS releases
+          FROM activity_events JOIN homes USING (repo) LEFT JOIN people USING (actor) GROUP BY 1),
+repos AS (SELECT home_country, count(*) AS repos, count(*) FILTER (repo IN (SELECT repo FROM bursts)) AS burst_repos
+          FROM homes GROUP BY 1)
+SELECT home_country AS country, repos::BIGINT AS repos, stars::BIGINT AS stars, foreign_stars::BIGINT AS foreign_stars,
+       releases::BIGINT AS releases, burst_repos::BIGINT AS burst_repos, stars / repos AS stars_per_repo
+FROM repos JOIN drawn USING (home_country)
+"""

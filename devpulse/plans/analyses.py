@@ -153,3 +153,7 @@ def country_innovation_by_day_job(spark: SparkSession, tables_dir: str) -> DataF
 
 def repo_home_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regions.repo_home_country(_events(spark, tables_dir))
+
+
+def innovation_by_country_job(spark: SparkSession, tables_dir: str, min_stars: int = 5, factor: float = 3) -> DataFrame:
+    return regions.innovation_by_country(_events(spark, tables_dir), min_stars, factor)

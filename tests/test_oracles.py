@@ -38,6 +38,7 @@ CASES = [
     ("star_burst_detection_low", analyses.star_burst_detection_low_job, activity.STAR_BURST_DETECTION_LOW_SQL, False),
     ("country_innovation_by_day", analyses.country_innovation_by_day_job, regions.COUNTRY_INNOVATION_BY_DAY_SQL, False),
     ("repo_home_country", analyses.repo_home_country_job, regions.REPO_HOME_COUNTRY_SQL, False),
+    ("innovation_by_country", analyses.innovation_by_country_job, regions.INNOVATION_BY_COUNTRY_SQL, False),
     ("star_burst_detection", analyses.star_burst_detection_job, activity.STAR_BURST_DETECTION_SQL, False),
 ]
 
