@@ -8,7 +8,7 @@ calibrated probabilities.
 
 Document frequencies cover every labelled text.  The regression is fitted on a
 sample of about ``sample_per_language`` texts of each language, chosen by a hash
-of the id, so the fit takes the same time and memory for any number of rows.
+of id and text, so the fit takes the same time and memory for any number of rows.
 The model has a fixed number of weights per language and travels with the tasks.
 
 Texts that are null or hold no letter get the language ``und`` and score 0; so
@@ -161,7 +161,8 @@ def train_language_model(labelled: DataFrame, sample_per_language: int = 800) ->
     frequency = _counted(usable)
     idf = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
 
-    place = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
+    # The text counts too, so that rows without an id do not enter the sample all together.
+    place = F.pmod(F.xxhash64("doc_id", "text", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
     share = F.create_map(*[F.lit(x) for name in languages for x in (name, sample_per_language / sizes[name])])
     number = F.create_map(*[F.lit(x) for i, name in enumerate(languages) for x in (name, i)])
     sample = usable.where(place < share[F.col("lang")]).select(number[F.col("lang")].alias("label"), "text")
