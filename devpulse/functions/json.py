@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -65,15 +67,27 @@ def is_json_null(v: Column) -> Column:
     return F.coalesce(F.is_variant_null(v), F.lit(False))
 
 
-def is_json_scalar(v: Column) -> Column:
-    """True for a string, number or boolean; False for null, objects and arrays."""
-    kind = F.schema_of_variant(v)
-    return (
-        v.isNotNull()
-        & ~is_json_null(v)
-        & ~kind.startswith("OBJECT")
-        & ~kind.startswith("ARRAY")
-    )
+_NUMBER = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
+_DECIMAL_DIGITS = 38
+
+
+def is_scalar_equal(v: Column, value: str) -> Column:
+    """True for a string equal to ``value``, a boolean that it spells, and a number of the
+    same numeric value, however either is spelled.
+
+    Numbers with an exponent or more than 38 digits are held as doubles, so they are
+    compared as such."""
+    kind, text = F.schema_of_variant(v), variant_text(v)
+    equal = kind.isin("STRING", "BOOLEAN") & (text == F.lit(value))
+    if _NUMBER.fullmatch(value):
+        number, double = Decimal(value), float(value)
+        if not number or abs(number.adjusted()) <= _DECIMAL_DIGITS:
+            plain = f"{number:f}" if number else "0"
+            plain = plain.rstrip("0").rstrip(".") if "." in plain else plain
+            equal = equal | ((kind == "BIGINT") | kind.startswith("DECIMAL")) & (text == F.lit(plain))
+        if Decimal(repr(double)) == number:
+            equal = equal | (kind == "DOUBLE") & (v.try_cast("double") == F.lit(double))
+    return F.coalesce(equal, F.lit(False))
 
 
 def array_length_at(v: Column, parts: Sequence[str | int]) -> Column:

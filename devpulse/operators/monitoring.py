@@ -120,17 +120,16 @@ def redelivery_report(raw: DataFrame) -> DataFrame:
     unchanged (same key and value bytes as an earlier offset) and messages
     republishing a key with a value unlike every earlier one.
 
-    Values are compared by SHA-256 digest, so only 32 bytes per message move
-    through the shuffle.
+    Values are compared by SHA-256 digest, so no message body moves
+    through a shuffle.
     """
-    msgs = raw.distinct()
+    digest = F.sha2(F.col("value"), 256).alias("digest")
+    msgs = raw.select("topic", "partition", "offset", "key", digest).distinct()
     per_partition = msgs.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.countDistinct(F.when(_nonempty(F.col("key")), F.col("key"))).alias("distinct_keys"),
     )
-    keyed = msgs.where(_nonempty(F.col("key"))).select(
-        "topic", "partition", "offset", "key", F.sha2(F.col("value"), 256).alias("digest")
-    )
+    keyed = msgs.where(_nonempty(F.col("key")))
     versions = keyed.groupBy("topic", "partition", "key", "digest").agg(
         F.count(F.lit(1)).alias("copies"), F.min("offset").alias("first_offset")
     )

@@ -15,19 +15,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devpulse.functions.json import as_variant, is_json_scalar, variant_member, variant_text
+from devpulse.functions.json import as_variant, is_scalar_equal, variant_member, variant_text
 from devpulse.functions.time import time_bucket, utc_instant
 
 LOOKUP_COLUMNS = ("event_type", "country", "actor", "repo")
 
 
-def trailing_predicate(as_of: dt.datetime, interval: dt.timedelta) -> Column:
+def trailing_predicate(as_of: dt.datetime | None, interval: dt.timedelta) -> Column:
+    """Rows later than ``interval`` before ``as_of``, or before the time of the query if None."""
+    if as_of is None:
+        start = F.current_timestamp() - F.lit(interval)
+        return (F.col("time") > start) & (F.col("event_date") >= F.to_date(start))
     cutoff = utc_instant(as_of) - interval
     return (F.col("time") > F.lit(cutoff)) & (F.col("event_date") >= F.lit(cutoff.date()))
 
 
 def filter_trailing_interval(
-    events: DataFrame, as_of: dt.datetime, interval: dt.timedelta = dt.timedelta(hours=24)
+    events: DataFrame, as_of: dt.datetime | None, interval: dt.timedelta = dt.timedelta(hours=24)
 ) -> DataFrame:
     """Rows with time > as_of - interval; rows after as_of are kept too."""
     return events.where(trailing_predicate(as_of, interval))
@@ -49,14 +53,15 @@ def lookup_events(events: DataFrame, column: str, value: str) -> DataFrame:
 
 def search_payload(events: DataFrame, path: Sequence[str | int], value: str) -> DataFrame:
     """Events whose payload holds a string, number or boolean equal to ``value``
-    at ``path`` (object keys and 0-based indexes)."""
+    at ``path`` (object keys and 0-based indexes).  The spelling of a number does not
+    matter: 100, 100.0 and 1e2 find each other, but never the string "100"."""
     found = variant_member(as_variant(F.col("payload")), list(path))
-    return events.where(is_json_scalar(found) & (variant_text(found) == F.lit(value))).select(
+    return events.where(is_scalar_equal(found, value)).select(
         "time", "event_id", "event_type", "actor", "repo"
     )
 
 
-def event_rate_1m(events: DataFrame, as_of: dt.datetime) -> DataFrame:
+def event_rate_1m(events: DataFrame, as_of: dt.datetime | None) -> DataFrame:
     """Events per minute and type over the last 30 minutes, newest minute first."""
     recent = filter_trailing_interval(events, as_of, dt.timedelta(minutes=30))
     return (
@@ -66,7 +71,7 @@ def event_rate_1m(events: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
-def top_countries_24h(events: DataFrame, as_of: dt.datetime, n: int = 30) -> DataFrame:
+def top_countries_24h(events: DataFrame, as_of: dt.datetime | None, n: int = 30) -> DataFrame:
     """The n known countries with most events in the last 24 hours."""
     recent = filter_trailing_interval(events, as_of).where(F.col("country").isNotNull())
     return (
@@ -81,7 +86,7 @@ def top_countries_24h(events: DataFrame, as_of: dt.datetime, n: int = 30) -> Dat
     )
 
 
-def top_repos_24h(events: DataFrame, as_of: dt.datetime, n: int = 30) -> DataFrame:
+def top_repos_24h(events: DataFrame, as_of: dt.datetime | None, n: int = 30) -> DataFrame:
     """The n repositories with most events in the last 24 hours."""
     recent = filter_trailing_interval(events, as_of)
     return (
@@ -94,7 +99,7 @@ def top_repos_24h(events: DataFrame, as_of: dt.datetime, n: int = 30) -> DataFra
 
 def most_active_actors(actor_stats: DataFrame, as_of: dt.datetime, n: int = 10) -> DataFrame:
     """Actors by summed hourly counts whose bucket starts after as_of - 24 hours."""
-    cutoff = as_of - dt.timedelta(hours=24)
+    cutoff = utc_instant(as_of) - dt.timedelta(hours=24)
     return (
         actor_stats.where(F.col("bucket") > F.lit(cutoff))
         .groupBy("actor")

@@ -79,7 +79,7 @@ def country_heatmap_job(
 
 def country_heatmap_last_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     events, as_of = _events_and_as_of(spark, tables_dir, None)
-    return country_heatmap_job(spark, tables_dir, as_of - dt.timedelta(hours=24), as_of)
+    return country_heatmap_job(spark, tables_dir, utc_instant(as_of) - dt.timedelta(hours=24), as_of)
 
 
 def filter_trailing_interval_job(

@@ -122,9 +122,13 @@ VIEW_NAMES = [
 ]
 
 
-def register_views(spark: SparkSession, events: DataFrame, as_of: dt.datetime, prefix: str = "") -> list[str]:
+def register_views(
+    spark: SparkSession, events: DataFrame, as_of: dt.datetime | None = None, prefix: str = ""
+) -> list[str]:
     """Register the event table, its three rollups and the four dashboard
-    views as temporary views for ad-hoc SQL; returns the view names."""
+    views as temporary views for ad-hoc SQL; returns the view names.
+
+    The trailing views end at the time of each query, or at ``as_of`` when it is given."""
     frames = {
         "events": events,
         "event_stats_5m": rollups.event_stats_5m(events),

@@ -17,7 +17,7 @@ from tests.compare import spark_rows
 def test_refresh_ranges_and_idempotence(spark, sf01):
     events = activity_events(spark, sf01)
     as_of = latest_time(events)
-    for name, width in [("event_stats_5m", 300), ("actor_stats_1h", 3600)]:
+    for name, width in [("event_stats_5m", 300), ("country_stats_5m", 300), ("actor_stats_1h", 3600)]:
         path = f"{new_work_dir(spark, 'test_refresh')}/{name}"
         earlier = as_of - dt.timedelta(hours=2)
         first = spark_rows(refresh_rollup(spark, name, events, earlier, path))
