@@ -66,9 +66,13 @@ def undecodable_reason(value: Column) -> Column:
     )
 
 
-def classify_messages(raw: DataFrame) -> DataFrame:
-    """Distinct messages with their decode failure reason (NULL for good ones)."""
-    return distinct_messages(raw).withColumn("reason", undecodable_reason(F.col("value")))
+def classify_messages(raw: DataFrame, keep_copies: bool = False) -> DataFrame:
+    """Distinct messages with their decode failure reason (NULL for good ones).
+
+    Dropping copies shuffles whole messages.  With ``keep_copies`` they stay, for callers
+    that need few columns and drop the copies from those."""
+    messages = raw if keep_copies else distinct_messages(raw)
+    return messages.withColumn("reason", undecodable_reason(F.col("value")))
 
 
 def _decode(classified: DataFrame) -> DataFrame:
@@ -106,7 +110,7 @@ def decode_events(raw: DataFrame, classified: DataFrame | None = None) -> DataFr
 def quarantine_malformed(raw: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Messages that are not one UTF-8 JSON object, with the reason."""
     if classified is None:
-        classified = classify_messages(raw)
+        return quarantine_malformed(None, classify_messages(raw, keep_copies=True)).distinct()
     return classified.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "reason")
 
 

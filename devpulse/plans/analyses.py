@@ -110,15 +110,8 @@ def approx_top_repos_job(spark: SparkSession, tables_dir: str, k: int = 30) -> D
 
 
 def _accepted_with_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
-    decoded = stages.decode_events_job(spark, tables_dir)
-    flat = flatten_events(decoded, keep=["ingested_at"])
-    return flat.where(
-        flat["time"].isNotNull()
-        & flat["event_id"].isNotNull()
-        & flat["event_type"].isNotNull()
-        & flat["actor"].isNotNull()
-        & flat["repo"].isNotNull()
-    )
+    flat = flatten_events(stages.decoded_copies(spark, tables_dir), keep=["ingested_at"])
+    return decode.enforce_required_columns(flat).select(*decode.MESSAGE_KEY, "time", "ingested_at").distinct()
 
 
 def ingest_lag_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,12 +132,10 @@ def poll_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_run_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    classified = decode.classify_messages(tables.raw_messages(spark, tables_dir))
-    flat = decode.flatten_events(decode.decode_events(None, classified))
-    accepted = decode.enforce_required_columns(flat)
-    quarantined = decode.quarantine(classified, flat)
+    classified = decode.classify_messages(tables.raw_messages(spark, tables_dir), keep_copies=True)
+    quarantined = decode.quarantine(classified, decode.flatten_events(decode.decode_events(None, classified)))
     profiles = build_profile_lookup(tables.profile_responses(spark, tables_dir))
-    return monitoring.ingest_run_stats(accepted, quarantined, profiles)
+    return monitoring.ingest_run_stats(stages.accepted_actors(spark, tables_dir), quarantined, profiles)
 
 
 def country_innovation_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,17 +42,26 @@ def quarantine_malformed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _side_table(spark, "malformed", decode.quarantine_malformed(tables.raw_messages(spark, tables_dir)))
 
 
+def decoded_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded events before copies are dropped: callers select few columns with the
+    message's position and then call ``distinct``, which keeps payloads out of the shuffle."""
+    return decode.decode_events(None, decode.classify_messages(tables.raw_messages(spark, tables_dir), keep_copies=True))
+
+
+def accepted_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position and actor of every accepted event."""
+    flat = decode.flatten_events(decoded_copies(spark, tables_dir))
+    return decode.enforce_required_columns(flat).select(*decode.MESSAGE_KEY, "actor").distinct()
+
+
 def event_detail_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    decoded = decode_events_job(spark, tables_dir)
-    return decoded.select(
-        "topic", "partition", "offset", fn.event_detail(F.col("type"), F.col("payload")).alias("detail")
-    )
+    detail = fn.event_detail(F.col("type"), F.col("payload")).alias("detail")
+    return decoded_copies(spark, tables_dir).select(*decode.MESSAGE_KEY, detail).distinct()
 
 
 def parse_event_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    decoded = decode_events_job(spark, tables_dir)
     time = fn.parse_event_time(F.col("created_at"), F.col("ingested_at"), F.col("timestamp"))
-    return decoded.select("topic", "partition", "offset", time.alias("time"))
+    return decoded_copies(spark, tables_dir).select(*decode.MESSAGE_KEY, time.alias("time")).distinct()
 
 
 def flatten_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,17 +150,14 @@ def enrich_with_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     dimension = lookups.profile_dimension(
         build_profile_lookup_job(spark, tables_dir), build_geocode_lookup_job(spark, tables_dir)
     )
-    accepted = enforce_required_columns_job(spark, tables_dir).select(
-        "topic", "partition", "offset", "actor"
-    )
-    return lookups.enrich_with_profile(accepted, dimension).select(
+    return lookups.enrich_with_profile(accepted_actors(spark, tables_dir), dimension).select(
         "topic", "partition", "offset", "actor", *lookups.ENRICH_COLUMNS
     )
 
 
 def missing_profile_logins_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.missing_profile_logins(
-        enforce_required_columns_job(spark, tables_dir), tables.profile_responses(spark, tables_dir)
+        accepted_actors(spark, tables_dir), tables.profile_responses(spark, tables_dir)
     )
 
 

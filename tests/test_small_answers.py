@@ -7,10 +7,14 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from devpulse.operators import lookups, monitoring, views
+from devpulse.operators import decode, lookups, monitoring, views
+from devpulse.plans import stages
 from devpulse.plans.event_table import read_events, reprocess_stored_payloads
 from devpulse.plans.storage import VIEW_NAMES, register_views
 from devpulse.schemas import ACTIVITY_EVENTS
+from devpulse.session import new_work_dir
+from devpulse.sources.tables import raw_messages
+from tests.compare import spark_rows
 from tests.test_pipeline import T0, event_row, fresh_table
 
 
@@ -100,3 +104,20 @@ def test_details_are_computed_anew(spark):
     assert set(got) == {"1", "2"} and got["1"] != "stale"
     assert read_events(spark, table).count() == 2
     assert {r.event_id: r.detail for r in reprocess_stored_payloads(spark, table).collect()} == got
+
+
+def test_narrow_answers_count_a_message_landed_twice_once(spark, sf01):
+    raw = raw_messages(spark, sf01)
+    work = new_work_dir(spark, "test_copies")
+    raw.union(raw.limit(200)).write.parquet(f"{work}/raw_messages.parquet")
+    flat = decode.flatten_events(decode.decode_events(raw), keep=["ingested_at"])
+    accepted, key = decode.enforce_required_columns(flat), decode.MESSAGE_KEY
+    for got, want in [
+        (stages.event_detail_job(spark, work), flat.select(*key, "detail")),
+        (stages.parse_event_time_job(spark, work), flat.select(*key, "time")),
+        (stages.accepted_actors(spark, work), accepted.select(*key, "actor")),
+        (decode.quarantine_malformed(spark.read.parquet(f"{work}/raw_messages.parquet")), decode.quarantine_malformed(None, decode.classify_messages(raw))),
+    ]:
+        assert sorted(spark_rows(got), key=str) == sorted(spark_rows(want), key=str) != []
+    plan = stages.event_detail_job(spark, work)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Aggregate") and plan.count("Aggregate") == 1
