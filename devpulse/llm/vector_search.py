@@ -35,10 +35,12 @@ class VantageTree:
             return
         self.point = vectors[rows[0]]
         away = distances(vectors[rows], self.point[None])[:, 0]
-        self.border = float(np.median(away))
-        inside = away <= self.border
-        if inside.all():  # copies of one vector cannot be split by distance
-            inside = np.arange(len(rows)) < len(rows) // 2
+        half = len(rows) // 2
+        order = np.argpartition(away, half)
+        self.border = float(away[order[half]])
+        # Vectors at the border itself, such as copies, may lie on both sides.
+        inside = np.zeros(len(rows), bool)
+        inside[order[:half]] = True
         self.inner, self.outer = VantageTree(vectors, rows[inside]), VantageTree(vectors, rows[~inside])
 
 

@@ -5,7 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from devpulse.llm.vector_search import nearest_neighbours
+from devpulse.llm.vector_search import Search, nearest_neighbours
 
 
 def test_exact_search_equals_all_pairs(spark):
@@ -30,6 +30,20 @@ def test_exact_search_equals_all_pairs(spark):
         assert np.allclose([h[2] for h in sorted(hits)], [-s for s, _ in best], atol=1e-12)
 
 
+def test_copies_at_the_border_hide_no_nearer_vectors():
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(60, 8))
+    centres[:, 0] = np.abs(centres[:, 0])
+    vectors = centres[np.arange(2000) % 60] + 0.01 * rng.normal(size=(2000, 8))
+    vectors[rng.permutation(np.arange(1, 2000))[:1200]] = -vectors[0]  # copies, farthest from the first vector
+    ids = np.arange(2000)
+    found = Search(ids, vectors, ids, vectors, 5, 1.0)
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    scores = units @ units.T
+    np.fill_diagonal(scores, -np.inf)
+    assert np.allclose(found.scores, -np.sort(-scores, axis=1)[:, :5], atol=1e-12)
+
+
 def test_relaxed_pruning_keeps_most_neighbours(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(40, 16))
