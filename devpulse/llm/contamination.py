@@ -3,16 +3,12 @@
 A document holds an item if some stretch of it is within ``max_edits`` (a share of the
 item's length) of the item in edit distance.  Case and white space do not count.
 
-Windows as long as the items slide over the whole text.  The CGK random walk turns a
-window into a string of fixed length: each step writes the current character and then
-stays or moves on, as a random function of step and character says.  Both walks fall
-back into step soon after an edit, so texts with few edits give strings that differ in
-few places, and sampling a few places gives them equal keys.  Repeated walks and samples
-reach the wanted recall.  Windows and items with an equal key are then compared by exact
-edit distance.
-
-Windows without a fair number of short character runs in common with any item are left
-out before the walk: at the allowed edits an item keeps several times as many.
+An edit changes at most as many runs of characters as a run is long, so a copy within the
+allowed edits keeps a known number of the item's runs, all of them moved by nearly the
+same distance.  Every place of every text is looked up in a table of the items' runs, and
+the runs in common are counted by item and distance.  Where there are enough of them, the
+text is compared with the item by exact edit distance.  No copy is missed, wherever it
+starts and ends and whatever script it is in.
 
 Items travel with the tasks in blocks of bounded size; a larger benchmark takes more
 passes over the same batch of texts.  Items under ``MIN_CHARS`` characters are too
@@ -22,8 +18,6 @@ common to be leaks and are left out, as are null items.  Null texts hold nothing
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -31,15 +25,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_CHARS = 40
-_GRAM = 10
+#: The length of a run, if the allowed edits leave runs of that length whole.
+_RUN = 8
 _TABLE_BITS = 23
-#: The share of a window's runs that it must have in common with the items.
-_COMMON = 1 / 6
-_WALKS, _SAMPLES, _PLACES = 3, 24, 6
 _BLOCK_CHARS = 8_000_000
 _SLICE = 1 << 20
-#: Windows walked through at a time.
-_WINDOWS = 8192
+#: Runs in common that are counted at a time.
+_HITS = 1 << 22
 
 
 def normalised(text: str | None) -> str:
@@ -50,15 +42,14 @@ def _points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
 
 
-def _gram_places(points: np.ndarray) -> np.ndarray:
-    """The table place of every run of ten characters."""
-    mix = np.uint64(0x9E3779B97F4A7C15)
-    one = points.astype(np.uint64) + np.uint64(1)
-    two = one[:-1] * mix + one[1:]
-    four = two[:-2] * mix + two[2:] * np.uint64(31)
-    eight = four[:-4] * mix + four[4:] * np.uint64(37)
-    ten = (eight[:-2] * mix + two[8:]) * mix
-    return (ten >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+def _run_places(points: np.ndarray, size: int) -> np.ndarray:
+    """The table place of every run of ``size`` characters."""
+    mix, runs, length = 0x9E3779B97F4A7C15, points.astype(np.uint64) + np.uint64(1), 1
+    while length < size:
+        step = min(length, size - length)
+        runs = runs[:-step] * np.uint64(mix) + runs[step:]
+        mix, length = mix * mix % (1 << 64), length + step
+    return (runs * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
 
 
 def edits_within(item: str, text: str) -> int:
@@ -86,110 +77,91 @@ def edits_within(item: str, text: str) -> int:
 
 
 class ItemIndex:
-    """Keys of the items of one block, and the tables to look windows up."""
+    """The runs of the items of one block, and where they stand."""
 
     def __init__(self, items: list[tuple[int, str]], max_edits: float) -> None:
-        self.items = [(item_id, text) for item_id, text in items if len(text) >= MIN_CHARS]
-        self.max_edits = max_edits
-        self.items.sort(key=lambda item: len(item[1]))
+        self.items = sorted((item for item in items if len(item[1]) >= MIN_CHARS), key=lambda item: len(item[1]))
+        self.sizes = np.array([len(text) for _, text in self.items], np.int64)
+        self.edits = (max_edits * self.sizes).astype(np.int64)
+        self.run = max(1, min([_RUN, *(self.sizes // (self.edits + 1)).tolist()]))
+        #: The runs that a copy with all allowed edits still has in common with its item.
+        self.least = self.sizes + 1 - self.run * (self.edits + 1)
+        self.reach = int((self.sizes + self.edits).max(initial=0))
+        places = [_run_places(_points(text), self.run) for _, text in self.items]
+        owners = np.repeat(np.arange(len(places)), [len(own) for own in places])
+        offsets = np.concatenate([np.arange(len(own)) for own in places] or [owners])
+        places = np.concatenate(places or [owners])
+        order = np.argsort(places, kind="stable")
+        self.owners, self.offsets = owners[order], offsets[order]
+        self.places, self.firsts, self.counts = np.unique(places[order], return_index=True, return_counts=True)
         self.common = np.zeros(1 << _TABLE_BITS, bool)
-        #: Groups of items of similar length: window length, first and last item.
-        self.groups: list[tuple[int, int, int]] = []
-        for i, (_, text) in enumerate(self.items):
-            self.common[_gram_places(_points(text))] = True
-            if not self.groups or len(text) > 1.5 * self.groups[-1][0]:
-                self.groups.append((len(text), i, i))
-            self.groups[-1] = (*self.groups[-1][:2], i + 1)
-        random = np.random.default_rng(11)
-        longest = self.groups[-1][0] if self.groups else 0
-        self.moves = random.integers(0, 2, (_WALKS, 2 * longest, 256), np.uint8)
-        self.keys = []
-        for length, first, last in self.groups:
-            places = random.integers(0, 2 * length, (_WALKS, _SAMPLES, _PLACES))
-            starts = np.stack([_points(text)[:length] for _, text in self.items[first:last]])
-            keys = self.sampled(starts, places)
-            self.keys.append((places, [(np.sort(k), np.argsort(k)) for k in keys]))
-
-    def sampled(self, windows: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """One row of keys per walk and sample, one column per window."""
-        count, length = windows.shape
-        windows = np.concatenate((windows, np.zeros((count, 1), np.uint32)), axis=1)
-        rows, keys = np.arange(count), []
-        for moves, samples in zip(self.moves, places, strict=True):
-            at, written = np.zeros(count, np.int64), np.empty((2 * length, count), np.uint32)
-            for step in range(2 * length):
-                written[step] = chars = windows[rows, at]
-                at = np.minimum(at + moves[step, chars & 255], length)
-            for sample in samples:
-                key = np.zeros(count, np.uint64)
-                for place in sample:
-                    key = (key + written[place]) * np.uint64(0x9E3779B97F4A7C15)
-                    key ^= key >> np.uint64(29)
-                keys.append(key)
-        return np.array(keys)
+        self.common[self.places] = True
 
     def find(self, texts: Iterable[str | None]) -> list[list[tuple[int, int]]]:
-        """For each text the items that it holds, each with its least number of edits.
-
-        The windows of many texts are walked through together."""
-        texts = list(map(normalised, texts))
+        """For each text the items that it holds, each with its least number of edits."""
+        found, held, size = [], [], 0
+        for text in map(normalised, texts):
+            held.append(text)
+            size += len(text)
+            if size >= _SLICE:
+                found += self._search(held)
+                held, size = [], 0
+        return found + self._search(held)
+
+    def _search(self, texts: list[str]) -> list[list[tuple[int, int]]]:
+        """The items of each text; the texts are looked up as one."""
         found: list[dict[int, int]] = [{} for _ in texts]
-        waiting: list[list[tuple[int, np.ndarray, np.ndarray]]] = [[] for _ in self.groups]
-        for number, text in enumerate(texts):
-            points = _points(text)
-            for start in range(0, len(points) if self.groups else 0, _SLICE):
-                for group, begins, windows in self._likely(points, start):
-                    waiting[group].append((number, begins, windows))
-                    if sum(len(begins) for _, begins, _ in waiting[group]) >= _WINDOWS:
-                        self._match(group, waiting[group], texts, found)
-                        waiting[group] = []
-        for group, windows in enumerate(waiting):
-            self._match(group, windows, texts, found)
+        points = _points("".join(texts))
+        ends = np.cumsum([len(text) for text in texts])
+        for start in range(0, len(points) if self.items else 0, _SLICE):
+            for number, i, begin, end in self._likely(points, ends, start, min(start + _SLICE, len(points))):
+                if found[number].get(i) != 0:
+                    edits = edits_within(self.items[i][1], texts[number][begin:end])
+                    if edits <= self.edits[i]:
+                        found[number][i] = min(edits, found[number].get(i, edits))
         return [[(self.items[i][0], edits) for i, edits in sorted(own.items())] for own in found]
 
-    def _likely(self, points: np.ndarray, start: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Windows that start in a slice of a text and share enough runs with the items."""
-        part = points[start : start + _SLICE + 2 * self.groups[-1][0]]
-        if len(part) < _GRAM:
+    def _likely(self, points: np.ndarray, ends: np.ndarray, start: int, stop: int) -> Iterator[tuple[int, int, int, int]]:
+        """Text, item, begin and end of the stretches from ``start`` to ``stop`` that have
+        enough runs in common with an item."""
+        part = points[start : stop + self.reach]
+        if len(part) < self.run:
             return
-        seen = np.concatenate(([0], np.cumsum(self.common[_gram_places(part)])))
-        for group, (length, *_) in enumerate(self.groups):
-            grams = min(length - _GRAM + 1, len(seen) - 1)
-            likely = np.flatnonzero(seen[grams:] - seen[:-grams] >= max(1, _COMMON * grams))
-            # Items start where words do.
-            likely = likely[((likely == 0) | (part[likely - 1] == 32)) & (likely < _SLICE)]
-            padded = np.concatenate((part, np.zeros(length, np.uint32))) if len(likely) else part
-            for at in range(0, len(likely), _WINDOWS):
-                begins = likely[at : at + _WINDOWS]
-                yield group, begins + start, padded[begins[:, None] + np.arange(length)]
-
-    def _match(self, group: int, waiting: list, texts: list[str], found: list[dict[int, int]]) -> None:
-        """Compare the windows with the items that have an equal key."""
-        if not waiting:
+        places = _run_places(part, self.run)
+        hits = np.flatnonzero(self.common[places])
+        known = np.searchsorted(self.places, places[hits])
+        counts = self.counts[known]
+        if counts.sum() > _HITS and stop - start > self.reach:
+            middle = (start + stop) // 2
+            yield from self._likely(points, ends, start, middle)
+            yield from self._likely(points, ends, middle, stop)
             return
-        first, (places, tables) = self.groups[group][1], self.keys[group]
-        begins = np.concatenate([begins for _, begins, _ in waiting])
-        owners = np.repeat([number for number, *_ in waiting], [len(begins) for _, begins, _ in waiting])
-        met = set()
-        keys = self.sampled(np.concatenate([windows for *_, windows in waiting]), places)
-        for key, (known, order) in zip(keys, tables, strict=True):
-            low, high = np.searchsorted(known, key), np.searchsorted(known, key, "right")
-            for i in np.flatnonzero(high > low).tolist():
-                met.update((int(owners[i]), first + int(k), int(begins[i])) for k in order[low[i] : high[i]])
-        for number, hits in groupby(sorted(met), key=itemgetter(0)):
-            self._verify(texts[number], [hit[1:] for hit in hits], found[number])
-
-    def _verify(self, text: str, met: list[tuple[int, int]], found: dict[int, int]) -> None:
-        checked = (-1, 0)
-        for i, begin in met:
-            item = self.items[i][1]
-            slack = len(item) // 4
-            if found.get(i) == 0 or (checked[0] == i and begin < checked[1]):
+        hits += start
+        numbers = np.searchsorted(ends, hits, "right")
+        hits -= np.concatenate(([0], ends))[numbers]
+        runs = np.repeat(self.firsts[known] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        items = self.owners[runs]
+        # Edits move runs by at most their number, so a copy's runs lie in two bands at most.
+        widths = self.edits + 1
+        bands = (np.repeat(hits, counts) - self.offsets[runs] + self.sizes[items]) // widths[items]
+        span = len(points) + self.reach + 2
+        keys, counts = np.unique((np.repeat(numbers, counts) * len(self.items) + items) * span + bands, return_counts=True)
+        pairs = counts.copy()
+        pairs[:-1] += np.where(keys[1:] == keys[:-1] + 1, counts[1:], 0)
+        keys = keys[pairs >= self.least[keys // span % len(self.items)]]
+        numbers, items = np.divmod(keys // span, len(self.items))
+        begins = keys % span * widths[items] - self.sizes[items] - self.edits[items]
+        stretches = begins + self.sizes[items] + 2 * widths[items] + 3 * self.edits[items]
+        last = None
+        for number, i, begin, end in zip(numbers.tolist(), items.tolist(), begins.tolist(), stretches.tolist(), strict=True):
+            if last and last[:2] == (number, i) and begin <= last[3]:
+                last = (*last[:3], end)
                 continue
-            checked = (i, begin + slack // 2)
-            edits = edits_within(item, text[max(0, begin - slack) : begin + len(item) + slack])
-            if edits <= self.max_edits * len(item):
-                found[i] = min(edits, found.get(i, edits))
+            if last:
+                yield last
+            last = (number, i, max(0, begin), end)
+        if last:
+            yield last
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:

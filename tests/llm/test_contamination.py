@@ -58,6 +58,15 @@ def test_recall_of_edited_items_and_no_false_finds(spark):
     assert len(found) >= 0.97 * len(planted)
 
 
+def test_every_copy_within_the_allowed_edits_is_found():
+    pick = random.Random(4)
+    for size in (41, 80, 99, 400):
+        items = [(i, sentence(pick, size)) for i in range(60)]
+        copies = [edited(pick, item, round(pick.uniform(0.08, 0.1) * len(item) - 0.5)) for _, item in items]
+        found = ItemIndex(items, 0.1).find(f"{sentence(pick, 700)} {copy} {sentence(pick, 700)}" for copy in copies)
+        assert [[i for i, _ in own] for own in found] == [[i] for i, _ in items]
+
+
 def test_odd_rows(spark):
     item = sentence(random.Random(3), 100)
     documents = spark.createDataFrame(
