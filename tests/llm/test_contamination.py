@@ -67,6 +67,13 @@ def test_every_copy_within_the_allowed_edits_is_found():
         assert [[i for i, _ in own] for own in found] == [[i] for i, _ in items]
 
 
+def test_shortened_items_at_the_end_of_texts():
+    pick = random.Random(5)
+    items = [(i, sentence(pick, 100 + 60 * (i % 5))) for i in range(60)]
+    found = ItemIndex(items, 0.1).find(f"{sentence(pick, 700)} {item[:9]}{item[10:-5]}" for _, item in items)
+    assert [[i for i, _ in own] for own in found] == [[i] for i, _ in items]
+
+
 def test_odd_rows(spark):
     item = sentence(random.Random(3), 100)
     documents = spark.createDataFrame(
