@@ -74,6 +74,15 @@ def test_shortened_items_at_the_end_of_texts():
     assert [[i for i, _ in own] for own in found] == [[i] for i, _ in items]
 
 
+def test_items_without_a_space_before_them():
+    pick = random.Random(6)
+    signs = [chr(i) for i in range(0x4E00, 0x5200)]
+    items = [(i, "".join(pick.choices(signs, k=60))) for i in range(30)] + [(i, sentence(pick, 90)) for i in range(30, 60)]
+    before = ["".join(pick.choices(signs, k=301)) if i < 30 else f"{sentence(pick, 300)} <p class='question-text'>" for i, _ in items]
+    found = ItemIndex(items, 0.1).find(text + item + text for text, (_, item) in zip(before, items, strict=True))
+    assert found == [[(i, 0)] for i, _ in items]
+
+
 def test_odd_rows(spark):
     item = sentence(random.Random(3), 100)
     documents = spark.createDataFrame(
