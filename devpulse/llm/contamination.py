@@ -11,12 +11,14 @@ text is compared with the item by exact edit distance.  No copy is missed, where
 starts and ends and whatever script it is in.
 
 Items travel with the tasks in blocks of bounded size; a larger benchmark takes more
-passes over the same batch of texts.  Items under ``MIN_CHARS`` characters are too
-common to be leaks and are left out, as are null items.  Null texts hold nothing.
+passes over the same batch of texts.  Items under ``MIN_CHARS`` characters count only
+without edits and as whole words.  Null and empty items are left out, and null texts hold
+nothing.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -38,6 +40,22 @@ def normalised(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+#: Two characters of one word.  Some scripts, such as Thai and Chinese, do not part words.
+_UNPARTED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WITHIN_WORD = re.compile(rf"[^\W_{_UNPARTED}]{{2}}")
+
+
+def holds_words(item: str, text: str, begin: int, end: int) -> bool:
+    """Whether ``item`` stands between ``begin`` and ``end`` and cuts no word of ``text``."""
+    at = text.find(item, begin, end)
+    while at >= 0:
+        after = at + len(item)
+        if not (at and _WITHIN_WORD.match(text, at - 1)) and not _WITHIN_WORD.match(text, after - 1):
+            return True
+        at = text.find(item, at + 1, end)
+    return False
+
+
 def _points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
 
@@ -80,15 +98,17 @@ class ItemIndex:
     """The runs of the items of one block, and where they stand."""
 
     def __init__(self, items: list[tuple[int, str]], max_edits: float) -> None:
-        self.items = sorted((item for item in items if len(item[1]) >= MIN_CHARS), key=lambda item: len(item[1]))
+        self.items = sorted((item for item in items if item[1]), key=lambda item: len(item[1]))
         self.sizes = np.array([len(text) for _, text in self.items], np.int64)
-        self.edits = (max_edits * self.sizes).astype(np.int64)
-        self.run = max(1, min([_RUN, *(self.sizes // (self.edits + 1)).tolist()]))
+        self.edits = np.where(self.sizes < MIN_CHARS, 0, max_edits * self.sizes).astype(np.int64)
+        self.run = max(1, min([_RUN, *(self.sizes // (self.edits + 1))[self.sizes >= MIN_CHARS].tolist()]))
         #: The runs that a copy with all allowed edits still has in common with its item.
         self.least = self.sizes + 1 - self.run * (self.edits + 1)
         self.reach = int((self.sizes + self.edits).max(initial=0))
-        places = [_run_places(_points(text), self.run) for _, text in self.items]
-        owners = np.repeat(np.arange(len(places)), [len(own) for own in places])
+        #: The first items are shorter than a run.
+        self.tiny = int(np.searchsorted(self.sizes, self.run))
+        places = [_run_places(_points(text), self.run) for _, text in self.items[self.tiny :]]
+        owners = np.repeat(np.arange(self.tiny, len(self.items)), [len(own) for own in places])
         offsets = np.concatenate([np.arange(len(own)) for own in places] or [owners])
         places = np.concatenate(places or [owners])
         order = np.argsort(places, kind="stable")
@@ -110,15 +130,21 @@ class ItemIndex:
 
     def _search(self, texts: list[str]) -> list[list[tuple[int, int]]]:
         """The items of each text; the texts are looked up as one."""
-        found: list[dict[int, int]] = [{} for _ in texts]
+        found = [{i: 0 for i in range(self.tiny) if holds_words(self.items[i][1], text, 0, len(text))} for text in texts]
         points = _points("".join(texts))
         ends = np.cumsum([len(text) for text in texts])
-        for start in range(0, len(points) if self.items else 0, _SLICE):
+        for start in range(0, len(points) if len(self.places) else 0, _SLICE):
             for number, i, begin, end in self._likely(points, ends, start, min(start + _SLICE, len(points))):
-                if found[number].get(i) != 0:
-                    edits = edits_within(self.items[i][1], texts[number][begin:end])
-                    if edits <= self.edits[i]:
-                        found[number][i] = min(edits, found[number].get(i, edits))
+                item, text = self.items[i][1], texts[number]
+                if found[number].get(i) == 0:
+                    continue
+                if len(item) < MIN_CHARS:
+                    if holds_words(item, text, begin, end):
+                        found[number][i] = 0
+                    continue
+                edits = edits_within(item, text[begin:end])
+                if edits <= self.edits[i]:
+                    found[number][i] = min(edits, found[number].get(i, edits))
         return [[(self.items[i][0], edits) for i, edits in sorted(own.items())] for own in found]
 
     def _likely(self, points: np.ndarray, ends: np.ndarray, start: int, stop: int) -> Iterator[tuple[int, int, int, int]]:

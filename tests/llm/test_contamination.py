@@ -83,6 +83,12 @@ def test_items_without_a_space_before_them():
     assert found == [[(i, 0)] for i, _ in items]
 
 
+def test_short_items_count_as_whole_words():
+    items = [(1, "what is a monad?"), (2, "6 x 7"), (3, "name the capital"), (4, "首都はどこ")]
+    texts = ["Q: What is a  monad? A", "6 x 7", "16 x 7, 6 x 77", "rename the capital", "name the capitals, name the capital", "日本の首都はどこですか", "what is a nomad?"]
+    assert ItemIndex(items, 0.1).find(texts) == [[(1, 0)], [(2, 0)], [], [], [(3, 0)], [(4, 0)], []]
+
+
 def test_odd_rows(spark):
     item = sentence(random.Random(3), 100)
     documents = spark.createDataFrame(
