@@ -5,9 +5,10 @@ and every line gets its text-to-tag ratio: running text has long stretches
 between tags, menus and link lists have short ones.  The ratios are smoothed
 with a Gaussian along the page, so that a short line among long ones counts with
 its neighbours, and lines above the threshold form the content cluster.  The
-article is the innermost element that holds the cluster, and every line of it is
-kept, short ones too, except for furniture: menus, page headers, footers,
-sidebars, notices, adverts, forms, scripts, styles and reader comments.
+article is the innermost element that holds the whole cluster, and every line of it
+is kept, short ones too, except for furniture: menus, page headers, footers,
+sidebars, notices, adverts, forms, scripts, styles and reader comments.  If article
+or main elements hold most of the cluster, only lines inside them count.
 
 White space inside a line becomes one space and lines are joined by a line
 break.  Null and empty pages give an empty text.  Every input row gives one row.
@@ -43,6 +44,8 @@ MARKS = re.compile(
 )
 #: Elements whose text is one article, if they hold the content cluster.
 ARTICLES = {"article", "main"}
+#: Elements that are parts of an article, never all of it.
+PARTS = set("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 #: What an element closes when it starts inside it without an end tag.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _LIMITS = {"ul", "ol", "dl", "table", "article", "section", "div", "body"}
@@ -109,7 +112,7 @@ class PageLines(HTMLParser):
             )
             or any(k == "hidden" for k, _ in attrs)
         )
-        if tag != "p":
+        if tag not in PARTS:
             self.elements.append((tag, parent))
             parent = len(self.elements) - 1
         self.open.append((tag, parent, hidden))
@@ -148,14 +151,21 @@ def main_text(html: str | None) -> str:
     page.end_line()
     if not page.texts:
         return ""
-    held = np.zeros(len(page.elements))
-    for text, parent, chosen in zip(page.texts, page.parents, content_lines(page.ratios), strict=True):
-        if chosen:
-            held[parent] += len(text)
+    within = np.zeros(len(page.elements), bool)
+    for i, (tag, parent) in enumerate(page.elements):
+        within[i] = tag in ARTICLES or (i > 0 and within[parent])
+    parents, sizes = np.array(page.parents), np.array([len(text) for text in page.texts])
+    cluster = content_lines(page.ratios)
+    marked = cluster & within[parents]
+    if sizes[marked].sum() > 0.5 * sizes[cluster].sum():
+        cluster = marked
+    else:
+        within[:] = True
+    held = np.bincount(parents[cluster], minlength=len(within))
     # Elements come after the ones that enclose them.
     for i in range(len(held) - 1, 0, -1):
         held[page.elements[i][1]] += held[i]
-    root = max(i for i in range(len(held)) if held[i] > 0.5 * held[0])
+    root = int(np.flatnonzero(held == held[0])[-1])
     outer = root
     while outer > 0 and page.elements[outer][0] not in ARTICLES:
         outer = page.elements[outer][1]
@@ -163,7 +173,7 @@ def main_text(html: str | None) -> str:
     inside = np.zeros(len(held), bool)
     for i in range(root, len(held)):
         inside[i] = i == root or inside[page.elements[i][1]]
-    return "\n".join(text for text, parent in zip(page.texts, page.parents, strict=True) if inside[parent])
+    return "\n".join(text for text, parent in zip(page.texts, page.parents, strict=True) if inside[parent] and within[parent])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

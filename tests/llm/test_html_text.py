@@ -20,6 +20,18 @@ def test_page_without_article_element():
     assert main_text(page) == f"{PROSE}\n{PROSE}\nEnd."
 
 
+def test_articles_of_unequal_sections_stay_whole():
+    menu = "<div><a>x</a> <a>y</a> <a>z</a></div>"
+    long = f"<p>{PROSE}" * 6
+    whole = "\n".join([f"First. {PROSE}", *[PROSE] * 6, f"Last. {PROSE}"])
+    for tag in ("section", "blockquote", "div"):
+        assert main_text(f"<body>{menu}<div><p>First. {PROSE}</p><{tag}>{long}</{tag}><p>Last. {PROSE}</p></div>") == whole
+    parts = f"<article><p>First. {PROSE}</article><article>{long}</article><article><p>Last. {PROSE}</article>"
+    assert main_text(f"<body>{menu}<main>{parts}</main>") == whole
+    assert main_text(f"<body>{menu}{parts}") == whole
+    assert main_text(f"<body>{menu}<div><h1>{PROSE}</h1><p>Short.</div>") == f"{PROSE}\nShort."
+
+
 def test_odd_pages(spark):
     odd = [None, "", "   ", "plain", "<p>cut <b", "<article><p>" + "long " * 100_000, "<" * 1000, "</div></p>x", "&#0;&bogus;"]
     pages = spark.createDataFrame([(i, "u", h) for i, h in enumerate(odd)] * 2, "page_id bigint, url string, html string")
