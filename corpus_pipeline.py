@@ -25,25 +25,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least doc_id of each group of near duplicates.
-
-    Rows that repeat a doc_id and its text count once.  Should one doc_id stand for texts of
-    several groups, they stay if any of them is the one to keep; null is a doc_id like
-    any other here."""
-    leads = F.col("component_id").isNull() | F.col("doc_id").eqNullSafe(F.col("component_id"))
-    ids = (
-        simhash.near_duplicates(docs)
-        .groupBy(F.col("doc_id").alias("id"))
-        .agg(F.max(leads).alias("stays"), F.count(F.lit(1)).alias("rows"))
+    """Keep one row of each group of near duplicates: that with the least doc_id, and one
+    without a doc_id only if the group has no other.
+
+    Each row is judged by its own text, so rows that share a doc_id, or have none, do not
+    decide for each other."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
+    rows = (
+        simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"))
+        .groupBy(F.col("doc_id").alias("key"))
+        .agg(F.max(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count(F.lit(1)).alias("rows"))
         .where(~F.col("stays") | (F.col("rows") > 1))
         .checkpoint()
     )
-    gone, repeated = ids.where("NOT stays").select("id"), ids.where("stays AND id IS NOT NULL").select("id")
-    kept = docs.join(gone, docs["doc_id"].eqNullSafe(gone["id"]), "left_anti")
+    gone, repeated = rows.where("NOT stays").select("key"), rows.where("stays").select("key")
+    kept = docs.join(gone, key == gone["key"], "left_anti")
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, docs["doc_id"] == repeated["id"], "left_anti")
-    return once.union(kept.join(repeated, docs["doc_id"] == repeated["id"], "left_semi").dropDuplicates(["doc_id", "text"]))
+    once = kept.join(repeated, key == repeated["key"], "left_anti")
+    return once.union(kept.join(repeated, key == repeated["key"], "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,17 +24,25 @@ def test_every_stage_takes_odd_rows_and_keeps_the_columns(spark, sf001):
         assert own.columns == docs.columns
         docs = own.checkpoint()
     texts = {(r.doc_id, r.text) for r in docs.collect()}
-    assert docs.count() == len(texts) == 6
+    assert docs.count() == len(texts) == 5
     assert {i for i, _ in texts} == {1, 7, 8, 9, None}
-    assert {t for i, t in texts if i is None} == {prose, "no id but a text of its own"}
+    assert {t for i, t in texts if i is None} == {"no id but a text of its own"}
     assert (7, "[secret] is in here") in texts
     tokens = STAGES[-1][1](spark, docs, sf001)
-    assert tokens.count() == 6
+    assert tokens.count() == 5
     empty = docs.limit(0)
     for _, stage in STAGES:
         assert stage(spark, empty, sf001).collect() == []
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark, sf001):
+    prose, other, third = ("the quick brown fox jumps over the lazy dog", "no id but a text of its own", "yet another text about the weather of today")
+    rows = [(1, prose), (None, prose), (None, prose.upper()), (None, other), (None, other), (None, other.upper()), (2, third), (2, prose), (3, third), (3, third)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, sf001).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == [(0, other), (1, prose), (2, third)]
+
+
 def test_clean_documents_pass_the_whole_run(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     tokens = corpus_pipeline.run(spark, sf001)
