@@ -15,6 +15,7 @@ from devpulse.llm import (
     contamination,
     html_text,
     language_id,
+    minhash,
     pieces,
     repeats,
     secrets,
@@ -73,6 +74,11 @@ def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.near_duplicates(_read(spark, tables_dir, "documents"))
 
 
+def similar_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 percent of their word pairs."""
+    return minhash.near_duplicates(_read(spark, tables_dir, "documents"), shingle_words=2, percent=80)
+
+
 def nearest_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     embeddings = _read(spark, tables_dir, "embeddings")
