@@ -99,10 +99,11 @@ def cell_links(nodes: np.ndarray, groups: np.ndarray, sets: list[np.ndarray], le
     owners, places = np.repeat(np.arange(len(sets)), sizes)[counts[places] > 1], number[places[counts[places] > 1]]
     rows = np.flatnonzero(left)
     shared = np.zeros((len(rows), len(sets)), np.float32)
-    step = max(64, (1 << 24) // len(sets))
+    n_common = int((counts > 1).sum())
+    step = min(max(64, (1 << 24) // len(sets)), max(1, n_common))
     order = np.argsort(places, kind="stable")
     owners, places = owners[order], places[order]
-    for at in range(0, int((counts > 1).sum()), step):
+    for at in range(0, n_common, step):
         own = slice(*np.searchsorted(places, (at, at + step)))
         holds = np.zeros((len(sets), step), np.float32)
         holds[owners[own], places[own] - at] = 1
