@@ -1,13 +1,14 @@
-"""Developer networks: actors linked through the repositories they touch.
+"""Developer networks: actors linked through the repositories they touch, and repositories
+through their actors.
 
-Hub repositories (more than ``max_actors`` distinct actors, or the unnamed
+In the actor graph hub repositories (more than ``max_actors`` distinct actors, or the unnamed
 repo '') are left out of the graph, which bounds the pairs any one
 repository contributes to ``max_actors * (max_actors - 1) / 2``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from devpulse.operators.components import connected_components
@@ -56,6 +57,45 @@ def developer_components(events: DataFrame, max_actors: int = 100) -> DataFrame:
     return labels.join(sizes, "component").select("actor", "component", "size")
 
 
+def similar_repos(events: DataFrame, min_similarity: float = 0.25, min_actors: int = 5) -> DataFrame:
+    """Pairs of repositories (repo_a < repo_b in byte order) whose shared actors are at least
+    ``min_similarity`` of all actors on either; hubs take part.  Every pair is found.
+
+    Two sets that similar must share one of their rarer members: of a repository's n actors,
+    the commonest ceil(min_similarity * n) - 1 can be left out of the search.  These are the
+    bots and celebrities that would otherwise pair everything with everything.  The pairs
+    found are then counted exactly, from the smaller repository's actors."""
+    members = events.where("repo != ''").select("actor", "repo").distinct().checkpoint()
+    sizes = members.groupBy("repo").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_actors)
+    counting = members.join(sizes, "repo")
+    spread = counting.groupBy("actor").agg(F.count(F.lit(1)).alias("n_repos"))
+    ranked = counting.join(spread, "actor").checkpoint()
+    # Actors are ranked by classes of equal spread, so that no repository has to be sorted.
+    by_spread = Window.partitionBy("repo").orderBy("n_repos").rowsBetween(Window.unboundedPreceding, -1)
+    classes = ranked.groupBy("repo", "n_repos").agg(F.count(F.lit(1)).alias("own"), F.first("n").alias("size"))
+    rarer = F.coalesce(F.sum("own").over(by_spread), F.lit(0))
+    wanted = classes.withColumn("rarer", rarer).where(F.col("rarer") <= F.col("size") - F.ceil(F.col("size") * min_similarity - 1e-9))
+    keys = ranked.join(wanted.select("repo", "n_repos"), ["repo", "n_repos"]).select("actor", "repo", "n")
+
+    small, large = (keys.select("actor", F.col("repo").alias(f"{side}_repo"), F.col("n").alias(f"{side}_n")) for side in ("small", "large"))
+    smaller_first = F.struct("small_n", "small_repo") < F.struct("large_n", "large_repo")
+    near_size = F.col("small_n") >= F.col("large_n") * min_similarity
+    pairs = small.join(large, "actor").where(smaller_first & near_size).drop("actor").distinct()
+
+    own = members.select("actor", F.col("repo").alias("small_repo"))
+    other = members.select("actor", F.col("repo").alias("large_repo"))
+    shared = (
+        pairs.join(own, "small_repo")
+        .join(other, ["actor", "large_repo"])
+        .groupBy("small_repo", "large_repo", "small_n", "large_n")
+        .agg(F.count(F.lit(1)).alias("shared_actors"))
+    )
+    similarity = F.col("shared_actors") / (F.col("small_n") + F.col("large_n") - F.col("shared_actors"))
+    return shared.withColumn("similarity", similarity).where(F.col("similarity") >= min_similarity).select(
+        F.least("small_repo", "large_repo").alias("repo_a"), F.greatest("small_repo", "large_repo").alias("repo_b"), "shared_actors", "similarity"
+    )
+
+
 # Expected-result SQL (DuckDB) over a view named activity_events (max_actors 100, min_shared 2).
 SHARED_REPO_DEVELOPERS_SQL = """
 WITH pairs AS (SELECT DISTINCT actor, repo FROM activity_events WHERE repo <> ''),
@@ -65,3 +105,14 @@ SELECT a.actor AS actor_a, b.actor AS actor_b, count(*)::BIGINT AS shared_repos
 FROM edges a JOIN edges b ON a.repo = b.repo AND a.actor < b.actor
 GROUP BY 1, 2 HAVING count(*) >= 2
 """
+
+SIMILAR_REPOS_SQL = """
+WITH pairs AS (SELECT DISTINCT actor, repo FROM activity_events WHERE repo <> ''),
+sizes AS (SELECT repo, count(*) AS n FROM pairs GROUP BY repo HAVING count(*) >= 5),
+shared AS (SELECT a.repo AS repo_a, b.repo AS repo_b, count(*)::BIGINT AS shared_actors
+           FROM pairs a JOIN pairs b ON a.actor = b.actor AND a.repo < b.repo GROUP BY ALL),
+found AS (SELECT shared.*, shared_actors / (a.n + b.n - shared_actors) AS similarity
+          FROM shared JOIN sizes a ON a.repo = repo_a JOIN sizes b ON b.repo = repo_b)
+SELECT * FROM found WHERE similarity >= 0.25
+"""
+SIMILAR_REPOS_LOW_SQL = SIMILAR_REPOS_SQL.replace(">= 0.25", ">= 0.1")

@@ -8,11 +8,11 @@ and sort-merge joins it otherwise; AQE splits a hot actor's partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from devpulse import schemas
-from devpulse.functions.json import is_json_object
+from devpulse.functions.json import is_json, is_json_object
 from devpulse.functions.text import (
     clean_company,
     location_key,
@@ -41,6 +41,15 @@ def _first_by_seq(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     return df.groupBy(key).agg(first).select(key, *[F.col(f"first.{c}").alias(c) for c in columns])
 
 
+def _profile_values(body: Column) -> list[Column]:
+    """Location, cleaned company and public_repos of a parsed profile body."""
+    return [
+        F.nullif(body["location"], F.lit("")).alias("location"),
+        clean_company(body["company"]).alias("company"),
+        body["public_repos"].try_cast("int").alias("public_repos"),
+    ]
+
+
 def project_profiles(responses: DataFrame) -> DataFrame:
     """Landed profile answers to location, cleaned company and public_repos.
 
@@ -49,17 +58,12 @@ def project_profiles(responses: DataFrame) -> DataFrame:
     """
     ok = (F.col("status") == 200) & is_json_object(F.col("body"))
     body = F.from_json(F.col("body"), schemas.PROFILE_BODY)
-    return (
-        responses.withColumn("b", F.when(ok, body))
-        .select(
-            "login",
-            "seq",
-            "status",
-            F.nullif(F.col("b.location"), F.lit("")).alias("location"),
-            clean_company(F.col("b.company")).alias("company"),
-            F.col("b.public_repos").try_cast("int").alias("public_repos"),
-        )
-    )
+    return responses.withColumn("b", F.when(ok, body)).select("login", "seq", "status", *_profile_values(F.col("b")))
+
+
+def usable_profiles(responses: DataFrame) -> DataFrame:
+    """The answers that describe a profile."""
+    return responses.where((F.col("status") == 200) & is_json_object(F.col("body")))
 
 
 def build_profile_lookup(responses: DataFrame) -> DataFrame:
@@ -68,9 +72,20 @@ def build_profile_lookup(responses: DataFrame) -> DataFrame:
     return project_profiles(first).select(*PROFILE_COLUMNS)
 
 
+def geocoder_hits(body: Column) -> Column:
+    """The hits of a geocoder answer as JSON texts; NULL unless the whole body is a JSON array."""
+    whole = F.ltrim(body).startswith("[") & is_json(body)
+    return F.from_json(F.when(whole, body), "array<string>")
+
+
+def usable_geocodes(responses: DataFrame) -> DataFrame:
+    """The answers that name at least one place."""
+    return responses.where((F.col("status") == 200) & (F.size(geocoder_hits(F.col("body"))) > 0))
+
+
 def project_geocodes(responses: DataFrame) -> DataFrame:
     """Landed geocoder answers to the first hit's country, code and coordinates."""
-    hits = F.from_json(F.col("body"), "array<string>")
+    hits = geocoder_hits(F.col("body"))
     first_hit = F.from_json(F.get(hits, 0), schemas.GEOCODE_HIT)
     return (
         responses.withColumn("hit", F.when(F.col("status") == 200, first_hit))
@@ -145,3 +160,26 @@ def extend_profile_lookup(lookup: DataFrame, resolved: DataFrame) -> DataFrame:
     first = _first_by_seq(resolved, "login", PROFILE_COLUMNS[1:])
     new = first.join(lookup.select("login"), "login", "left_anti")
     return lookup.select(*PROFILE_COLUMNS).unionByName(new.select(*PROFILE_COLUMNS))
+
+
+def profile_at_event_time(events: DataFrame, profile_responses: DataFrame, geocode_responses: DataFrame) -> DataFrame:
+    """Each event with the profile its actor had then: the latest usable answer not after the
+    event.  Events before the first one have NULLs; failed lookups hide nothing.
+
+    Every answer holds from its arrival until the next one, so an event meets exactly one by
+    an equi-join on the login.  Nothing is sorted by actor, and a busy actor's events can be
+    split over many tasks."""
+    of_login = Window.partitionBy("login").orderBy("fetched_at", "seq")
+    body = F.from_json(F.col("body"), schemas.PROFILE_BODY)
+    answers = (
+        usable_profiles(profile_responses)
+        .withColumn("until", F.lead("fetched_at").over(of_login))
+        .withColumn("b", body)
+        .select("login", F.col("seq").alias("profile_seq"), "fetched_at", "until", *_profile_values(F.col("b")))
+    )
+    places = build_geocode_lookup(usable_geocodes(geocode_responses)).select(F.col("location_key").alias("place"), "country")
+    located = answers.join(places, location_key(F.col("location")) == F.col("place"), "left").drop("place")
+    holds = (F.col("login") == F.col("actor")) & (F.col("fetched_at") <= F.col("time")) & (F.col("until").isNull() | (F.col("time") < F.col("until")))
+    return events.select("time", "event_id", "actor").join(located, holds, "left").select(
+        "time", "event_id", "actor", "profile_seq", "location", "company", "public_repos", "country"
+    )

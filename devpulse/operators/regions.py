@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from devpulse.functions.json import as_variant
@@ -29,11 +29,35 @@ def country_innovation_by_day(events: DataFrame) -> DataFrame:
     return per_actor.groupBy("event_date", "country").agg(F.count("actor").alias("actors"), *sums)
 
 
+def contributors(events: DataFrame) -> DataFrame:
+    """The distinct (repo, actor) with work on a named repository; attention does not count."""
+    work = events.where((F.col("repo") != "") & ~F.col("event_type").isin(*ATTENTION_TYPES))
+    return work.select("repo", "actor").distinct()
+
+
+def topics_by_country(events: DataFrame, min_actors: int = 5) -> DataFrame:
+    """Topics of the repositories that a country's developers contribute to, and how much more
+    common each is there (``share``) than among all developers with a known country.
+
+    A topic is a run of letters in the repository's own name, lower-cased.  Every actor has
+    one country, so the world's figures are sums over countries."""
+    name = F.regexp_replace("repo", "^[^/]*/", "")
+    topics = F.array_distinct(F.regexp_extract_all(F.lower(name), F.lit(r"\p{L}+"), F.lit(0)))
+    people = known_countries(events).withColumnRenamed("known_country", "country")
+    interests = contributors(events).select("actor", F.explode(topics).alias("topic")).distinct().join(people, "actor")
+    counts = interests.groupBy("country", "topic").agg(F.count(F.lit(1)).alias("actors"))
+    totals = people.groupBy("country").agg(F.count(F.lit(1)).alias("residents"))
+    totals = totals.withColumn("everyone", F.sum("residents").over(Window.partitionBy()))  # one row per country
+    world = counts.groupBy("topic").agg(F.sum("actors").alias("world_actors"))
+    share, world_share = F.col("actors") / F.col("residents"), F.col("world_actors") / F.col("everyone")
+    joined = counts.where(F.col("actors") >= min_actors).join(totals, "country").join(world, "topic")
+    return joined.select("country", "topic", "actors", share.alias("share"), world_share.alias("world_share"), (share / world_share).alias("lift"))
+
+
 def repo_home_country(events: DataFrame) -> DataFrame:
     """Per repository with a contributor: the country of most contributors, where an actor's
     country is its latest known one and ties go to the least country name."""
-    work = events.where((F.col("repo") != "") & ~F.col("event_type").isin(*ATTENTION_TYPES))
-    located = work.select("repo", "actor").distinct().join(known_countries(events), "actor", "left")
+    located = contributors(events).join(known_countries(events), "actor", "left")
     per_country = located.groupBy("repo", F.col("known_country").alias("country")).agg(F.count(F.lit(1)).alias("n"))
     known = F.col("country").isNotNull()
     best = F.min(F.when(known, F.struct((-F.col("n")).alias("rank"), F.col("country"))))
@@ -123,3 +147,14 @@ SELECT home_country AS country, repos::BIGINT AS repos, stars::BIGINT AS stars,
        releases::BIGINT AS releases, burst_repos::BIGINT AS burst_repos, stars / repos AS stars_per_repo
 FROM repos JOIN drawn USING (home_country)
 """
+TOPICS_BY_COUNTRY_SQL = """
+WITH people AS (SELECT actor, arg_max(country, (time, event_id)) AS country
+                FROM activity_events WHERE country IS NOT NULL GROUP BY actor),
+interests AS (SELECT DISTINCT actor, unnest(regexp_extract_all(lower(regexp_replace(repo, '^[^/]*/', '')), '\\p{L}+')) AS topic
+              FROM activity_events WHERE repo <> '' AND event_type NOT IN ('WatchEvent', 'ForkEvent')),
+counts AS (SELECT country, topic, count(*)::BIGINT AS actors FROM interests JOIN people USING (actor) GROUP BY ALL),
+shares AS (SELECT *, actors / (SELECT count(*) FROM people p WHERE p.country = c.country) AS share,
+                  sum(actors) OVER (PARTITION BY topic) / (SELECT count(*) FROM people) AS world_share FROM counts c)
+SELECT *, share / world_share AS lift FROM shares WHERE actors >= 5
+"""
+TOPICS_BY_COUNTRY_ALL_SQL = TOPICS_BY_COUNTRY_SQL.replace("actors >= 5", "actors >= 1")

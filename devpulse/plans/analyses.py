@@ -6,13 +6,31 @@ Each takes ``(spark, tables_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from devpulse.operators import activity, decode, graph, language, monitoring, regions, rhythm, sketches
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from devpulse.operators import (
+    activity,
+    decode,
+    engagement,
+    graph,
+    influence,
+    items,
+    language,
+    lookups,
+    monitoring,
+    places,
+    regions,
+    rhythm,
+    shifts,
+    sketches,
+)
 from devpulse.operators.decode import flatten_events
-from devpulse.operators.lookups import build_profile_lookup
 from devpulse.plans import stages
 from devpulse.plans.ingest import new_feed_events
+from devpulse.session import new_work_dir
 from devpulse.sources import tables
 
 
@@ -134,7 +152,7 @@ def poll_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_run_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     classified = decode.classify_messages(tables.raw_messages(spark, tables_dir), keep_copies=True)
     quarantined = decode.quarantine(classified, decode.flatten_events(decode.decode_events(None, classified)))
-    profiles = build_profile_lookup(tables.profile_responses(spark, tables_dir))
+    profiles = lookups.build_profile_lookup(tables.profile_responses(spark, tables_dir))
     return monitoring.ingest_run_stats(stages.accepted_actors(spark, tables_dir), quarantined, profiles)
 
 
@@ -148,3 +166,60 @@ def repo_home_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def innovation_by_country_job(spark: SparkSession, tables_dir: str, min_stars: int = 5, factor: float = 3) -> DataFrame:
     return regions.innovation_by_country(_events(spark, tables_dir), min_stars, factor)
+
+
+def topics_by_country_job(spark: SparkSession, tables_dir: str, min_actors: int = 5) -> DataFrame:
+    return regions.topics_by_country(_events(spark, tables_dir), min_actors)
+
+
+def work_sessions_job(spark: SparkSession, tables_dir: str, gap_seconds: int = engagement.SESSION_GAP_SECONDS) -> DataFrame:
+    return engagement.work_sessions(_events(spark, tables_dir), gap_seconds)
+
+
+def weekly_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return engagement.weekly_retention(_events(spark, tables_dir))
+
+
+def star_to_merge_paths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return items.star_to_merge_paths(_events(spark, tables_dir))
+
+
+def profile_at_event_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.profile_at_event_time(
+        _events(spark, tables_dir), tables.profile_responses(spark, tables_dir), tables.geocode_responses(spark, tables_dir)
+    )
+
+
+def approx_actors_in_range_job(
+    spark: SparkSession, tables_dir: str, start: dt.datetime | None = None, end: dt.datetime | None = None
+) -> DataFrame:
+    """Store hourly sketches, one partition per day, and answer the range from them."""
+    path = f"{new_work_dir(spark, 'actor_sketches')}/hourly"
+    hourly = sketches.hourly_actor_sketches(_events(spark, tables_dir)).withColumn("day", F.to_date("hour"))
+    hourly.write.partitionBy("day").parquet(path)
+    return sketches.approx_actors_in_range(spark.read.parquet(path), start, end)
+
+
+def similar_repos_job(spark: SparkSession, tables_dir: str, min_similarity: float = 0.25, min_actors: int = 5) -> DataFrame:
+    return graph.similar_repos(_events(spark, tables_dir), min_similarity, min_actors)
+
+
+def repo_influence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return influence.repo_influence(_events(spark, tables_dir))
+
+
+def actor_country_from_collaborators_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return influence.actor_country_from_collaborators(_events(spark, tables_dir))
+
+
+def repo_activity_shifts_job(spark: SparkSession, tables_dir: str, penalty: float = 10) -> DataFrame:
+    return shifts.repo_activity_shifts(_events(spark, tables_dir), penalty)
+
+
+def developers_near_places_job(spark: SparkSession, tables_dir: str, radius_km: float = 50) -> DataFrame:
+    lookup = lookups.build_geocode_lookup(tables.geocode_responses(spark, tables_dir))
+    return places.developers_near_places(_events(spark, tables_dir), lookup, radius_km)
+
+
+def innovation_hubs_job(spark: SparkSession, tables_dir: str, radius_km: float = 100) -> DataFrame:
+    return places.innovation_hubs(_events(spark, tables_dir), radius_km)

@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.functions.json import is_json, is_json_object
 from devpulse.functions.text import location_key
-from devpulse.operators.lookups import ENRICH_COLUMNS, GEO_COLUMNS, build_geocode_lookup, build_profile_lookup
+from devpulse.operators.lookups import (
+    ENRICH_COLUMNS,
+    GEO_COLUMNS,
+    build_geocode_lookup,
+    build_profile_lookup,
+    usable_geocodes,
+    usable_profiles,
+)
 from devpulse.plans.event_table import days_of, read_events, replace_days
 from devpulse.session import ensure_session
 
@@ -32,10 +38,8 @@ def fill_enrichment(events: DataFrame, profile_responses: DataFrame, geocode_res
     """``events`` with missing profiles and geography taken from the first usable answers,
     and whether that ``changed`` the row.  Failed answers are passed over; a value that was
     present never changes."""
-    answered = F.col("status") == 200
-    profiles = build_profile_lookup(profile_responses.where(answered & is_json_object(F.col("body"))))
-    hits = F.size(F.from_json(F.when(is_json(F.col("body")), F.col("body")), "array<string>"))
-    places = build_geocode_lookup(geocode_responses.where(answered & F.ltrim("body").startswith("[") & (hits > 0)))
+    profiles = build_profile_lookup(usable_profiles(profile_responses))
+    places = build_geocode_lookup(usable_geocodes(geocode_responses))
     before = events.withColumn("_before", F.struct(*ENRICH_COLUMNS))
     known = _filled(before, profiles.select("login", *PROFILE_VALUES), F.col("actor"), PROFILE_VALUES)
     placed = _filled(known, places.select("location_key", *GEO_COLUMNS), location_key(F.col("location")), GEO_COLUMNS)

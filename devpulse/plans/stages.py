@@ -107,14 +107,8 @@ def location_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _first_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    responses = tables.geocode_responses(spark, tables_dir)
-    hits = F.from_json(F.col("body"), "array<string>")
-    return (
-        responses.where(F.col("status") == 200)
-        .withColumn("hits", hits)
-        .where(F.size("hits") > 0)
-        .withColumn("hit", F.get(F.col("hits"), 0))
-    )
+    answers = lookups.usable_geocodes(tables.geocode_responses(spark, tables_dir))
+    return answers.withColumn("hit", F.get(lookups.geocoder_hits(F.col("body")), 0))
 
 
 def normalize_country_code_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
-from devpulse.operators import activity, graph, monitoring, regions, rollups, views
+from devpulse.operators import activity, engagement, graph, items, monitoring, regions, rollups, views
 from devpulse.plans import analyses, dashboards, stages
+from devpulse.streaming.activity import stream_time_to_close_job
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -39,6 +42,15 @@ CASES = [
     ("country_innovation_by_day", analyses.country_innovation_by_day_job, regions.COUNTRY_INNOVATION_BY_DAY_SQL, False),
     ("repo_home_country", analyses.repo_home_country_job, regions.REPO_HOME_COUNTRY_SQL, False),
     ("innovation_by_country", analyses.innovation_by_country_job, regions.INNOVATION_BY_COUNTRY_SQL, False),
+    ("work_sessions", analyses.work_sessions_job, engagement.WORK_SESSIONS_SQL, False),
+    ("work_sessions_1_day", partial(analyses.work_sessions_job, gap_seconds=86_400), engagement.WORK_SESSIONS_1_DAY_SQL, False),
+    ("weekly_retention", analyses.weekly_retention_job, engagement.WEEKLY_RETENTION_SQL, False),
+    ("star_to_merge_paths", analyses.star_to_merge_paths_job, items.STAR_TO_MERGE_PATHS_SQL, False),
+    ("stream_time_to_close", stream_time_to_close_job, items.TIME_TO_CLOSE_SQL, False),
+    ("similar_repos", analyses.similar_repos_job, graph.SIMILAR_REPOS_SQL, False),
+    ("similar_repos_low", partial(analyses.similar_repos_job, min_similarity=0.1), graph.SIMILAR_REPOS_LOW_SQL, False),
+    ("topics_by_country", analyses.topics_by_country_job, regions.TOPICS_BY_COUNTRY_SQL, False),
+    ("topics_by_country_all", partial(analyses.topics_by_country_job, min_actors=1), regions.TOPICS_BY_COUNTRY_ALL_SQL, False),
     ("star_burst_detection", analyses.star_burst_detection_job, activity.STAR_BURST_DETECTION_SQL, False),
 ]
 
