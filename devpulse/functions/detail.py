@@ -9,14 +9,20 @@ from devpulse.functions.json import (
     array_length_at,
     as_variant,
     is_json_null,
+    path_text,
     variant_member,
     variant_text,
 )
 
 
-def _text_or(v: Column, absent: Column, null: Column) -> Column:
-    """Text of a member, with separate results for an absent key and a JSON null."""
-    return F.when(v.isNull(), absent).when(is_json_null(v), null).otherwise(variant_text(v))
+def _text_or(payload: Column, v: Column, parts: list[str], absent: Column, null: Column) -> Column:
+    """Text of the member at ``parts``, with separate results for an absent key and a JSON null.
+
+    A parsed fraction has lost its spelling, so its text is read from the payload."""
+    member = variant_member(v, parts)
+    fraction = F.schema_of_variant(member).rlike("^(DECIMAL|DOUBLE|FLOAT)")
+    text = F.when(fraction, path_text(payload, parts)).otherwise(variant_text(member))
+    return F.when(member.isNull(), absent).when(is_json_null(member), null).otherwise(text)
 
 
 def event_detail(event_type: Column, payload: Column) -> Column:
@@ -33,28 +39,25 @@ def event_detail(event_type: Column, payload: Column) -> Column:
       tag is null
     * any other or a missing type: ''
     """
-    v = as_variant(F.coalesce(payload, F.lit("{}")))
+    whole = F.coalesce(payload, F.lit("{}"))
+    v = as_variant(whole)
     empty = F.lit("")
     null_text = F.lit(None).cast("string")
     none = F.lit("None")
 
     commits = array_length_at(v, ["commits"])
-    action = variant_member(v, ["action"])
-    ref_type = variant_member(v, ["ref_type"])
-    ref = variant_member(v, ["ref"])
-    tag = variant_member(v, ["release", "tag_name"])
 
     push = F.concat(commits.cast("string"), F.lit(" commit(s)"))
     create = F.concat(
-        _text_or(ref_type, empty, none), F.lit(" '"), _text_or(ref, empty, none), F.lit("'")
+        _text_or(whole, v, ["ref_type"], empty, none), F.lit(" '"), _text_or(whole, v, ["ref"], empty, none), F.lit("'")
     )
-    release = F.concat(F.lit("tag "), _text_or(tag, empty, none))
+    release = F.concat(F.lit("tag "), _text_or(whole, v, ["release", "tag_name"], empty, none))
 
     return (
         F.when(event_type == "PushEvent", push)
-        .when(event_type.isin("PullRequestEvent", "IssuesEvent"), _text_or(action, empty, null_text))
+        .when(event_type.isin("PullRequestEvent", "IssuesEvent"), _text_or(whole, v, ["action"], empty, null_text))
         .when(event_type == "CreateEvent", create)
-        .when(event_type == "WatchEvent", _text_or(action, F.lit("starred"), null_text))
+        .when(event_type == "WatchEvent", _text_or(whole, v, ["action"], F.lit("starred"), null_text))
         .when(event_type == "ReleaseEvent", release)
         .otherwise(empty)
     )

@@ -13,17 +13,21 @@ from pyspark.sql import functions as F
 def is_json(text: Column) -> Column:
     """True when the whole of ``text`` is one JSON value.
 
-    The parsers stop after the first value of a text, so it is read as an element of an
-    array and as a member of an object: no trailing text passes both.
-    """
-    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.coalesce(element.isNotNull() & member.isNotNull(), F.lit(False))
+    The parser stops after the first value of a text, so it reads an array of the text and
+    the text's own hash.  With anything after the value the hash is not the second element."""
+    digest = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), digest.cast("string"), F.lit("]")))
+    return F.coalesce(F.try_variant_get(pair, F.lit("$[1]"), "bigint") == digest, F.lit(False))
+
+
+def opens_with(text: Column, bracket: str) -> Column:
+    """Whether the first character after JSON white space is ``bracket``."""
+    return F.coalesce(F.ltrim(text, F.lit(" \t\r\n")).startswith(bracket), F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one valid JSON object (False for arrays, scalars, bad text)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False)) & is_json(text)
+    return opens_with(text, "{") & is_json(text)
 
 
 def member_text(json_text: Column, key: str) -> Column:

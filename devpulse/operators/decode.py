@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from devpulse import schemas
 from devpulse.functions.detail import event_detail
-from devpulse.functions.json import is_json, is_json_object, member_text
+from devpulse.functions.json import is_json, member_text, opens_with
 from devpulse.functions.time import parse_event_time
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -60,9 +60,8 @@ def undecodable_reason(value: Column) -> Column:
         F.when(value.isNull(), F.lit("null value"))
         .when(F.length(value) == 0, F.lit("empty value"))
         .when(~F.is_valid_utf8(text), F.lit("invalid utf-8"))
-        .when(is_json_object(text), F.lit(None).cast("string"))
         .when(~is_json(text), F.lit("invalid json"))
-        .otherwise(F.lit("not a json object"))
+        .when(~opens_with(text, "{"), F.lit("not a json object"))
     )
 
 
@@ -75,12 +74,12 @@ def classify_messages(raw: DataFrame, keep_copies: bool = False) -> DataFrame:
     return messages.withColumn("reason", undecodable_reason(F.col("value")))
 
 
-def _decode(classified: DataFrame) -> DataFrame:
+def _decode(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     env = F.from_json(F.col("value").cast("string"), schemas.EVENT_ENVELOPE)
     return (
-        classified.where(F.col("reason").isNull())
-        .withColumn("env", env)
+        classified.withColumn("env", F.when(F.col("reason").isNull(), env))
         .select(
+            *keep,
             "topic",
             "partition",
             "offset",
@@ -104,14 +103,23 @@ def decode_events(raw: DataFrame, classified: DataFrame | None = None) -> DataFr
     """
     if classified is None:
         classified = classify_messages(raw)
-    return _decode(classified)
+    return _decode(classified.where(F.col("reason").isNull()))
 
 
-def quarantine_malformed(raw: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+def judge_messages(raw: DataFrame) -> DataFrame:
+    """One narrow row per message position: its timestamp, whether the message is an acceptable
+    event, and the actor if so.  Every message is parsed once."""
+    classified = classify_messages(raw, keep_copies=True)
+    flat = flatten_events(_decode(classified, ("reason",)), keep=["timestamp", "reason"])
+    accepted = F.col("reason").isNull() & _complete()
+    return flat.select(*MESSAGE_KEY, "timestamp", accepted.alias("accepted"), F.when(accepted, F.col("actor")).alias("actor")).distinct()
+
+
+def quarantine_malformed(raw: DataFrame, classified: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Messages that are not one UTF-8 JSON object, with the reason."""
     if classified is None:
-        return quarantine_malformed(None, classify_messages(raw, keep_copies=True)).distinct()
-    return classified.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "reason")
+        return quarantine_malformed(None, classify_messages(raw, keep_copies=True), keep).distinct()
+    return classified.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, *keep, "reason")
 
 
 def flatten_events(decoded: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -154,13 +162,14 @@ def enforce_required_columns(flat: DataFrame) -> DataFrame:
     return flat.where(_complete())
 
 
-def rejected_events(flat: DataFrame) -> DataFrame:
+def rejected_events(flat: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The complement of ``enforce_required_columns``, naming the missing columns."""
     return flat.where(~_complete()).select(
-        *MESSAGE_KEY, F.concat(F.lit("missing: "), _missing_columns()).alias("reason")
+        *MESSAGE_KEY, *keep, F.concat(F.lit("missing: "), _missing_columns()).alias("reason")
     )
 
 
-def quarantine(raw_classified: DataFrame, flat: DataFrame) -> DataFrame:
-    """All quarantined messages: undecodable ones and rejected events."""
-    return quarantine_malformed(None, raw_classified).unionByName(rejected_events(flat))
+def quarantine(raw_classified: DataFrame, flat: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """All quarantined messages: undecodable ones and rejected events.  ``keep`` names columns
+    of both inputs to carry along."""
+    return quarantine_malformed(None, raw_classified, keep).unionByName(rejected_events(flat, keep))

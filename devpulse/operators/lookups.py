@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from devpulse import schemas
-from devpulse.functions.json import is_json, is_json_object
+from devpulse.functions.json import is_json, is_json_object, opens_with
 from devpulse.functions.text import (
     clean_company,
     location_key,
@@ -74,7 +74,7 @@ def build_profile_lookup(responses: DataFrame) -> DataFrame:
 
 def geocoder_hits(body: Column) -> Column:
     """The hits of a geocoder answer as JSON texts; NULL unless the whole body is a JSON array."""
-    whole = F.ltrim(body).startswith("[") & is_json(body)
+    whole = opens_with(body, "[") & is_json(body)
     return F.from_json(F.when(whole, body), "array<string>")
 
 

@@ -150,10 +150,9 @@ def poll_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_run_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    classified = decode.classify_messages(tables.raw_messages(spark, tables_dir), keep_copies=True)
-    quarantined = decode.quarantine(classified, decode.flatten_events(decode.decode_events(None, classified)))
+    judged = decode.judge_messages(tables.raw_messages(spark, tables_dir)).checkpoint()
     profiles = lookups.build_profile_lookup(tables.profile_responses(spark, tables_dir))
-    return monitoring.ingest_run_stats(stages.accepted_actors(spark, tables_dir), quarantined, profiles)
+    return monitoring.ingest_run_stats(judged.where("accepted"), judged.where("NOT accepted"), profiles)
 
 
 def country_innovation_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:

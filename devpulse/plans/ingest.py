@@ -65,7 +65,7 @@ def enriched_batch(raw: DataFrame, dimension: DataFrame) -> tuple[DataFrame, Dat
     classified = decode.classify_messages(raw)
     flat = decode.flatten_events(decode.decode_events(None, classified), keep=["timestamp"])
     accepted = decode.enforce_required_columns(flat)
-    quarantined = decode.quarantine(classified, flat)
+    quarantined = decode.quarantine(classified, flat, ("timestamp",))
     enriched = lookups.enrich_with_profile(accepted, dimension)
     return enriched, quarantined
 
@@ -104,16 +104,17 @@ def insert_messages(
 
 
 def write_quarantine(quarantined: DataFrame, table: str) -> None:
-    """Append quarantined messages to a side table, once per message."""
+    """Append quarantined messages to a side table, once per message.
+
+    The table has one partition per day of the messages' timestamps, and only the days of
+    ``quarantined`` are read, so a batch costs the same however long the table has grown."""
     spark = quarantined.sparkSession
-    rows = quarantined.select("topic", "partition", "offset", "reason")
+    rows = quarantined.select(*decode.MESSAGE_KEY, "reason", F.to_date("timestamp").alias("day")).checkpoint()
     if spark.catalog.tableExists(table):
-        rows = rows.join(
-            spark.table(table).select("topic", "partition", "offset"),
-            ["topic", "partition", "offset"],
-            "left_anti",
-        )
-    rows.write.format("parquet").mode("append").saveAsTable(table)
+        days = [row.day for row in rows.select("day").distinct().collect()]
+        held = spark.table(table).where(F.col("day").isin(days)).select(*decode.MESSAGE_KEY)
+        rows = rows.join(held, decode.MESSAGE_KEY, "left_anti")
+    rows.write.format("parquet").mode("append").partitionBy("day").saveAsTable(table)
 
 
 def quarantine_count(spark: SparkSession, table: str) -> int:

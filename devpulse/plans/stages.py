@@ -50,8 +50,8 @@ def decoded_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def accepted_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position and actor of every accepted event."""
-    flat = decode.flatten_events(decoded_copies(spark, tables_dir))
-    return decode.enforce_required_columns(flat).select(*decode.MESSAGE_KEY, "actor").distinct()
+    judged = decode.judge_messages(tables.raw_messages(spark, tables_dir))
+    return judged.where("accepted").select(*decode.MESSAGE_KEY, "actor")
 
 
 def event_detail_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def flatten_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enforce_required_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted events; the rejected ones go to a side table with the columns they lack."""
-    flat = flatten_events_job(spark, tables_dir)
+    flat = flatten_events_job(spark, tables_dir).checkpoint()  # decoded once for both
     _side_table(spark, "rejected", decode.rejected_events(flat))
     return decode.enforce_required_columns(flat)
 

@@ -108,6 +108,58 @@ refresh_country_stats_5m_job = _refresh_job("country_stats_5m")
 refresh_actor_stats_1h_job = _refresh_job("actor_stats_1h")
 
 
+# Columns that count; the others name a rollup's row.
+_MEASURES = {"event_count", "unique_actors", "repos_touched"}
+
+
+def store_rollup(events: DataFrame, name: str, table: str) -> None:
+    """Store rollup ``name`` over all ``events`` in a catalog table, one partition per UTC day."""
+    rollup, _, columns = rollups.ROLLUPS[name]
+    rows = rollup(events).select(*columns, F.to_date("bucket").alias("bucket_date"))
+    rows.hint("rebalance", "bucket_date").write.mode("overwrite").partitionBy("bucket_date").saveAsTable(table)
+
+
+def repair_rollup(spark: SparkSession, name: str, events: DataFrame, table: str, days: list[dt.date] | None = None) -> DataFrame:
+    """Bring a stored rollup back in line with the event table, and return what changed: per
+    bucket, the number of rows added, removed or changed, and its events before and after.
+
+    Late events, removed replays and completed countries change buckets that the scheduled
+    refresh no longer reaches.  Each stored row is compared with its new counts; only days
+    with a changed bucket are rewritten, and their other buckets keep their stored rows.
+    ``days`` limits the comparison where the changed days are known."""
+    ensure_session(spark)
+    rollup, _, columns = rollups.ROLLUPS[name]
+    keys, measures = [c for c in columns if c not in _MEASURES], [c for c in columns if c in _MEASURES]
+    stored = spark.table(table)
+    if days is not None:
+        stored, events = stored.where(F.col("bucket_date").isin(days)), events.where(F.col("event_date").isin(days))
+
+    def sided(rows: DataFrame, side: str, other: str) -> DataFrame:
+        own = F.struct(*measures)
+        return rows.select(*keys, own.alias(side), F.when(F.lit(False), own).alias(other)).select(*keys, "before", "after")
+
+    both = sided(stored, "before", "after").union(sided(rollup(events), "after", "before"))
+    rows = both.groupBy(*keys).agg(F.max("before").alias("before"), F.max("after").alias("after")).checkpoint()
+    counts = {f"events_{side}": F.coalesce(F.sum(f"{side}.event_count"), F.lit(0)) for side in ("before", "after")}
+    changes = (
+        rows.groupBy("bucket")
+        .agg(F.count_if(~F.col("before").eqNullSafe(F.col("after"))).alias("changed_groups"), *[c.alias(n) for n, c in counts.items()])
+        .where("changed_groups > 0")
+        .select(F.lit(name).alias("rollup"), "bucket", "changed_groups", "events_before", "events_after")
+        .checkpoint()
+    )
+    touched = [row.day for row in changes.select(F.to_date("bucket").alias("day")).distinct().collect()]
+    day = F.to_date("bucket")
+    # In unchanged buckets both sides are equal.
+    kept = rows.where(F.col("after").isNotNull() & day.isin(touched)).select(*keys, "after.*").select(*columns, day.alias("bucket_date")).checkpoint()
+    filled = {row.bucket_date for row in kept.select("bucket_date").distinct().collect()}
+    if filled:
+        kept.hint("rebalance", "bucket_date").write.mode("overwrite").insertInto(table)
+    for gone in set(touched) - filled:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (bucket_date = DATE'{gone}')")
+    return changes
+
+
 # --- catalog ---------------------------------------------------------------
 
 VIEW_NAMES = [

@@ -19,8 +19,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from devpulse.operators import decode
+from devpulse.operators.rollups import ROLLUPS
 from devpulse.plans.ingest import actor_dimension, feed_to_topic_ingest, insert_messages
-from devpulse.plans.storage import read_rollup
+from devpulse.plans.storage import rollup_schema
 from devpulse.schemas import RAW_MESSAGES
 from devpulse.session import new_work_dir
 from devpulse.sources.topic import path_exists
@@ -74,6 +75,28 @@ def stream_raw_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive_raw_stream_job(spark, tables_dir).drop("day")
 
 
+# --- counts that batches bring up to date -------------------------------------
+
+
+def _touched(stored: DataFrame, batch: DataFrame, slot: str, day: str) -> DataFrame | None:
+    """The ``stored`` rows of the time slots that ``batch`` has rows of; None if it has none.
+
+    The days prune folders and the range prunes files by their statistics, so the rows
+    read do not grow with history."""
+    slots = batch.select(slot, day).distinct().checkpoint()
+    first, last = slots.agg(F.min(slot), F.max(slot)).first()
+    if first is None:
+        return None
+    near = stored.where(F.col(day).isin(batch_days(slots, day)) & F.col(slot).between(F.lit(first), F.lit(last)))
+    return near.join(slots.select(slot), slot, "left_semi")
+
+
+def _latest(rows: DataFrame, slot: str) -> DataFrame:
+    """The rows of each time slot that the last batch to touch it wrote."""
+    newest = rows.groupBy(slot).agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, [slot, "batch_id"], "left_semi").drop("batch_id")
+
+
 # --- accepted / quarantined counts per hour ---------------------------------
 
 _OUTCOME_SCHEMA = T.StructType(
@@ -90,21 +113,8 @@ _OUTCOME_SCHEMA = T.StructType(
 
 def message_outcomes(batch: DataFrame) -> DataFrame:
     """Per message position: its hour and whether it was accepted."""
-    classified = decode.classify_messages(batch)
-    flat = decode.flatten_events(decode.decode_events(None, classified))
-    accepted = decode.enforce_required_columns(flat).select(*decode.MESSAGE_KEY).withColumn(
-        "ok", F.lit(True)
-    )
-    return (
-        classified.select(*decode.MESSAGE_KEY, "timestamp")
-        .join(accepted, decode.MESSAGE_KEY, "left")
-        .select(
-            *decode.MESSAGE_KEY,
-            F.date_trunc("hour", "timestamp").alias("hour"),
-            F.coalesce(F.col("ok"), F.lit(False)).alias("accepted"),
-            F.to_date("timestamp").alias("day"),
-        )
-    )
+    hour = F.date_trunc("hour", "timestamp").alias("hour")
+    return decode.judge_messages(batch).select(*decode.MESSAGE_KEY, hour, "accepted", F.to_date("timestamp").alias("day"))
 
 
 def hourly_counts(outcomes: DataFrame) -> DataFrame:
@@ -120,23 +130,18 @@ def start_stream_error_counts_1h(
 ) -> StreamingQuery:
     """Hourly message, accepted and quarantined counts, exact across batches.
 
-    Each batch records its new message positions in a ledger, then recomputes
-    the counts of the hours it touched from the ledger and replaces those
-    hours' days in the counts table."""
+    Each batch records its new message positions in a ledger, then recounts the hours
+    it touched from there.  Read the counts with ``read_error_counts``."""
     ledger = f"{sink_path}/_messages"
-    counts_path = f"{sink_path}/counts"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         outcomes = message_outcomes(batch).checkpoint()
         append_new_positions(outcomes, ledger, "day")
-        # All days of the batch: a replay may find its positions recorded but not yet counted.
-        days = batch_days(outcomes, "day")
-        if not days:
-            return
-        outcomes = read_ledger(spark, ledger, _OUTCOME_SCHEMA).where(F.col("day").isin(days))
-        counts = hourly_counts(outcomes).withColumn("day", F.to_date("hour")).checkpoint()
-        counts.write.mode("overwrite").partitionBy("day").parquet(counts_path)
+        # All hours of the batch: a replay may find its positions recorded but not yet counted.
+        recorded = read_ledger(batch.sparkSession, ledger, _OUTCOME_SCHEMA)
+        touched = _touched(recorded, outcomes, "hour", "day")
+        if touched is not None:
+            hourly_counts(touched).write.mode("overwrite").parquet(f"{sink_path}/counts/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write)
     if available_now:
@@ -144,13 +149,18 @@ def start_stream_error_counts_1h(
     return _run(writer, checkpoint)
 
 
+def read_error_counts(spark: SparkSession, sink_path: str) -> DataFrame:
+    """Hour, messages, accepted and quarantined, as the last finished batch left them."""
+    return _latest(spark.read.parquet(f"{sink_path}/counts"), "hour")
+
+
 def stream_error_counts_1h_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "error_counts")
     query = start_stream_error_counts_1h(
         table_stream(spark, tables_dir, "raw_messages"), f"{work}/sink", f"{work}/checkpoint", True
     )
     run_to_end(query)
-    return spark.read.parquet(f"{work}/sink/counts").select("hour", "messages", "accepted", "quarantined")
+    return read_error_counts(spark, f"{work}/sink")
 
 
 # --- topic to table ----------------------------------------------------------
@@ -231,8 +241,8 @@ def start_stream_rollup(
     """Keep rollup ``name`` current, with exact distinct counts and no event too late to count.
 
     Each batch adds its counts per bucket, group and counted member to ``parts``, in
-    folders of its own that a replay overwrites.  Then the days it touched are added up
-    anew from ``parts``.  A group of any size is thus spread over many rows, where a set
+    folders of its own that a replay overwrites.  Then the buckets it touched, and no others,
+    are added up anew from ``parts``.  A group of any size is thus spread over many rows, where a set
     in the query's state would have to fit in one; read the result with
     ``read_stream_rollup``."""
     width, keys, member, measure = _ROLLUPS[name]
@@ -248,20 +258,19 @@ def start_stream_rollup(
             .withColumns({"bucket_date": F.to_date("bucket"), "batch_id": F.lit(batch_id).cast("long")})
             .checkpoint()
         )
-        days = batch_days(parts, "bucket_date")
-        if not days:
-            return
         parts.write.mode("overwrite").partitionBy("bucket_date", "batch_id").parquet(parts_path)
-        touched = spark.read.schema(parts.schema).parquet(parts_path).where(F.col("bucket_date").isin(days))
-        totals = touched.groupBy("bucket_date", "bucket", *{*keys, *members}).agg(F.sum("event_count").alias("event_count"))
+        touched = _touched(spark.read.schema(parts.schema).parquet(parts_path), parts, "bucket", "bucket_date")
+        if touched is None:
+            return
+        totals = touched.groupBy("bucket", *{*keys, *members}).agg(F.sum("event_count").alias("event_count"))
         if member is not None:
             counted = F.count("_member").alias(measure)
             totals = (
                 totals.withColumn("_member", F.col(member))
-                .groupBy("bucket_date", "bucket", *keys)
+                .groupBy("bucket", *keys)
                 .agg(F.sum("event_count").alias("event_count"), counted)
             )
-        totals.write.mode("overwrite").partitionBy("bucket_date").parquet(f"{sink_path}/totals")
+        totals.write.mode("overwrite").parquet(f"{sink_path}/totals/batch_id={batch_id}")
 
     writer = events.writeStream.foreachBatch(write)
     if available_now:
@@ -271,7 +280,10 @@ def start_stream_rollup(
 
 def read_stream_rollup(spark: SparkSession, name: str, sink_path: str) -> DataFrame:
     """The rollup as the last finished batch left it."""
-    return read_rollup(spark, name, f"{sink_path}/totals")
+    columns = ROLLUPS[name][2]
+    if not path_exists(spark, f"{sink_path}/totals"):
+        return spark.createDataFrame([], rollup_schema(spark, name))
+    return _latest(spark.read.parquet(f"{sink_path}/totals"), "bucket").select(*columns)
 
 
 def _stream_rollup_job(name: str):

@@ -121,3 +121,34 @@ def test_narrow_answers_count_a_message_landed_twice_once(spark, sf01):
         assert sorted(spark_rows(got), key=str) == sorted(spark_rows(want), key=str) != []
     plan = stages.event_detail_job(spark, work)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.startswith("Aggregate") and plan.count("Aggregate") == 1
+
+
+def test_malformed_geocoder_answers_name_no_place(spark):
+    hit = '[{"lat": "1.5", "lon": "2", "address": {"country": "Here", "country_code": "hh"}}]'
+    bodies = [hit, f" \n{hit} ", f"{hit} junk", f"{hit}]", f"{hit}, {hit}", hit[1:-1], "[]", "", None, "[1]", hit[:-1]]
+    answers = spark.createDataFrame([(f"q{i}", i, 200, T0, b) for i, b in enumerate(bodies)], "query string, seq bigint, status int, fetched_at timestamp, body string")
+    found = {r.seq: r.country for r in lookups.project_geocodes(answers).collect()}
+    assert len(found) == len(bodies) and {i for i, country in found.items() if country} == {0, 1}
+    assert {r.seq for r in lookups.usable_geocodes(answers).collect()} == {0, 1, 9}
+
+
+def test_detail_keeps_the_text_of_numbers(spark):
+    from devpulse.functions import event_detail, path_text
+
+    payloads = ['{"action": 100.0}', '{"action": 7}', '{"action": 1e2}', '{"action": "100.0"}', '{"action": true}']
+    rows = spark.createDataFrame([(p,) for p in payloads], "payload string")
+    got = rows.select(event_detail(F.lit("IssuesEvent"), F.col("payload")).alias("a"), path_text(F.col("payload"), ["action"]).alias("b")).collect()
+    assert [r.a for r in got] == [r.b for r in got] and got[0].a == "100.0"
+
+
+def test_quarantine_reads_only_the_days_of_a_batch(spark):
+    from devpulse.plans.ingest import write_quarantine
+    from devpulse.plans.storage import new_store
+
+    table = f"{new_store(spark, 'quarantine')}.messages"
+    rows = [("t", 0, i, T0 + dt.timedelta(days=i // 2), "bad") for i in range(6)]
+    bad = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, reason string")
+    for part in (bad.where("offset < 4"), bad.where("offset > 2"), bad):
+        write_quarantine(part, table)
+    assert sorted(r.offset for r in spark.table(table).collect()) == list(range(6))
+    assert spark.sql(f"SHOW PARTITIONS {table}").count() == 3

@@ -3,6 +3,8 @@ answer, and a restart from the checkpoint changes nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -47,7 +49,7 @@ def test_archive_and_error_counts_are_exact_across_batches(spark, sf01):
     assert archive.count() == raw.dropDuplicates(["topic", "partition", "offset"]).count()
     stream = folder_stream(spark, f"{work}/in", "raw_messages", max_files_per_trigger=1)
     queries.run_to_end(queries.start_stream_error_counts_1h(stream, f"{work}/counts", f"{work}/ck2", True))
-    counts = spark.read.parquet(f"{work}/counts/counts")
+    counts = queries.read_error_counts(spark, f"{work}/counts")
     total = counts.agg(F.sum("messages"), F.sum("accepted"), F.sum("quarantined")).first()
     assert total[0] == archive.count() == total[1] + total[2]
 
@@ -140,4 +142,39 @@ def test_error_counts_survive_a_stop_between_their_two_writes(spark, sf01, monke
         with pytest.raises(Exception, match="ZeroDivision"):
             start()
     start()
-    assert spark.read.parquet(f"{work}/sink/counts").agg(F.sum("messages")).first()[0] == raw_messages(spark, sf01).distinct().count()
+    assert queries.read_error_counts(spark, f"{work}/sink").agg(F.sum("messages")).first()[0] == raw_messages(spark, sf01).distinct().count()
+
+
+def test_a_batch_recounts_only_the_buckets_it_touches(spark):
+    """Three batches: one bucket, another bucket, then a late event of the first."""
+    from tests.test_pipeline import T0, event_row
+    from tests.test_small_answers import stored
+
+    work = new_work_dir(spark, "touched")
+    for batch, moments in enumerate([(0, 60), (600,), (30, 90_000)]):
+        rows = [event_row(f"{batch}-{s}", T0 + dt.timedelta(seconds=s), actor=f"a{s}") for s in moments]
+        stored(spark, rows).coalesce(1).write.mode("append").parquet(f"{work}/in")
+        events = folder_stream(spark, f"{work}/in", "activity_events")
+        queries.run_to_end(queries.start_stream_rollup(events, "country_stats_5m", f"{work}/sink", f"{work}/ck", True))
+    written = spark.read.parquet(f"{work}/sink/totals").groupBy("batch_id").count().collect()
+    assert {r.batch_id: r["count"] for r in written} == {0: 1, 1: 1, 2: 2}
+    got = queries.read_stream_rollup(spark, "country_stats_5m", f"{work}/sink").orderBy("bucket").collect()
+    assert [(r.event_count, r.unique_actors) for r in got] == [(3, 3), (1, 1), (1, 1)]
+
+
+def test_items_and_sessions_do_not_depend_on_batches(spark, sf01):
+    """The table in four files in no order of time, one file per batch, with a restart after each."""
+    from devpulse.operators import engagement
+    from devpulse.streaming import activity
+
+    work = new_work_dir(spark, "in_batches")
+    events = spark.read.parquet(f"{sf01}/activity_events.parquet")
+    for part in range(4):
+        events.where(F.pmod(F.xxhash64("event_id"), F.lit(4)) == part).coalesce(1).write.mode("append").parquet(f"{work}/in")
+        stream = folder_stream(spark, f"{work}/in", "activity_events")
+        queries.run_to_end(activity.start_stream_time_to_close(stream, f"{work}/items", f"{work}/ck1", True))
+        queries.run_to_end(activity.start_stream_work_sessions(stream, f"{work}/sessions", f"{work}/ck2", available_now=True))
+    whole = sorted(spark_rows(activity.stream_time_to_close_job(spark, sf01)), key=str)
+    assert whole and sorted(spark_rows(activity.read_time_to_close(spark, f"{work}/items")), key=str) == whole
+    sessions = sorted(spark_rows(engagement.work_sessions(events)), key=str)
+    assert sorted(spark_rows(activity.read_stream_sessions(spark, f"{work}/sessions")), key=str) == sessions
