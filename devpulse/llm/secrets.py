@@ -10,9 +10,9 @@ reported only when a complementary part lies within ``scope`` characters:
 
 Everything is a column expression over one row, so a document is read once,
 nothing is shuffled and a lost task repeats only its own rows.  The interval
-join runs over the parts of one text sorted by start: a part is compared only
-with the neighbours that can start within the scope, and a scope of bounded
-length holds a bounded number of parts.
+join runs over the parts of one text: their starts and ends are sorted together, and
+a part is compared with the nearest complement on each side, however many others lie
+between them.
 
 Null texts count as empty.  Every input row gives one row, so repeated rows
 and null ids are kept as they are.
@@ -55,10 +55,9 @@ WEAK_PARTS = [
     ),
     ("endpoint", r"""[a-z]{2,12}://[^\s"'<>]++""", 0, 10, "endpoint"),
 ]
-NEEDS = {"account": ["secret"], "endpoint": ["secret"], "random": ["identifier"]}
+# Weak kinds and the roles that they need beside them.
+NEEDS = [(["account", "endpoint"], ["secret"]), (["random"], ["identifier"])]
 
-# No part of any kind is shorter than this, so that a scope holds a bounded number.
-_SHORTEST_PART = 8
 _BLOCK = 64
 _SPAN = "array<struct<start:bigint,rank:int,end:bigint,kind:string,role:string>>"
 
@@ -136,32 +135,62 @@ def _find(text: Column, part: tuple[str, str, int, int, str], rank: int) -> Colu
     )
 
 
-def _linked(strong: Column, weak: Column, scope: int) -> Column:
-    """Weak parts with a complementary part within ``scope`` characters."""
-    reach = len(STRONG_PARTS + WEAK_PARTS) * (scope // _SHORTEST_PART + 2)
+def _running_max(values: Column) -> Column:
+    """Inclusive running maxima of a non-empty array, by blocks like the running totals."""
+    last = F.floor((F.size(values) - 1) / _BLOCK).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), last), lambda b: F.array_max(F.slice(values, b * _BLOCK + 1, F.lit(_BLOCK))))
 
-    def near(parts: Column, part: Column, i: Column) -> Column:
-        first = F.greatest(i - reach, F.lit(0))
-        around = F.slice(parts, first + 1, F.lit(2 * reach + 1))
+    def within(before: Column) -> Column:
+        return F.transform(
+            values,
+            lambda _, i: F.greatest(
+                F.get(before, F.floor(i / _BLOCK).cast("int")), F.array_max(F.slice(values, i - i % _BLOCK + 1, i % _BLOCK + 1))
+            ),
+        )
 
-        def complements(other: Column) -> Column:
-            wanted = F.lit(False)
-            for kind, roles in NEEDS.items():
-                wanted = wanted | ((part["kind"] == kind) & other["role"].isin(roles))
-            apart = (other["end"] <= part["start"]) | (other["start"] >= part["end"])
-            close = (other["start"] - part["end"] <= scope) & (part["start"] - other["end"] <= scope)
-            return wanted & apart & close
+    def by_block(blocks: Column) -> Column:
+        return _let(F.transform(blocks, lambda _, i: F.array_max(F.slice(blocks, F.lit(1), i))), within)
 
-        return F.exists(around, complements)
+    return _let(blocks, by_block)
 
-    def joined(parts: Column) -> Column:
-        marked = F.transform(
-            parts,
-            lambda p, i: F.when(p["rank"] < len(STRONG_PARTS), p).when(near(parts, p, i), p),
+
+def _beside(parts: Column, kinds: list[str], roles: list[str], scope: int, after: bool) -> Column:
+    """Parts of ``kinds`` whose nearest part of ``roles`` before them (or ``after`` them) lies
+    within ``scope`` characters.
+
+    Ends of the one and starts of the other are sorted together, so the nearest end is the
+    last one seen.  Looking after a part is the same on negated positions."""
+    sign, near, far = (-1, "end", "start") if after else (1, "start", "end")
+    none = F.lit(None).cast(_SPAN[len("array<") : -1])
+
+    def edge(position: Column, part: Column) -> Column:
+        return F.struct((position * sign).alias("at"), part.isNotNull().alias("asks"), part.alias("part"))
+
+    wanted = F.transform(F.filter(parts, lambda p: p["role"].isin(roles)), lambda p: edge(p[far], none))
+    asking = F.transform(F.filter(parts, lambda p: p["kind"].isin(kinds)), lambda p: edge(p[near], p))
+
+    def close(edges: Column) -> Column:
+        ends = F.transform(edges, lambda e: F.when(~e["asks"], e["at"]))
+        found = _let(
+            _running_max(ends),
+            lambda nearest: F.transform(edges, lambda e, i: F.when(e["asks"] & (e["at"] - F.get(nearest, i) <= scope), e["part"])),
         )
-        return F.filter(marked, lambda p: p.isNotNull())
+        return F.filter(found, lambda p: p.isNotNull())
+
+    both = F.array_sort(F.concat(wanted, asking))
+    return F.when(F.exists(parts, lambda p: p["role"].isin(roles)) & F.exists(parts, lambda p: p["kind"].isin(kinds)), _let(both, close)).otherwise(
+        F.array().cast(_SPAN)
+    )
+
+
+def _linked(strong: Column, weak: Column, scope: int) -> Column:
+    """The strong parts, and the weak ones with a complementary part within ``scope`` characters."""
+
+    def joined(parts: Column) -> Column:
+        found = [_beside(parts, kinds, roles, scope, after) for kinds, roles in NEEDS for after in (False, True)]
+        return F.array_sort(F.array_distinct(F.concat(strong, *found)))
 
-    return F.when(F.size(weak) > 0, _let(F.array_sort(F.concat(strong, weak)), joined)).otherwise(strong)
+    return F.when(F.size(weak) > 0, _let(F.concat(strong, weak), joined)).otherwise(strong)
 
 
 def secret_spans(text: Column, scope: int = 200) -> Column:

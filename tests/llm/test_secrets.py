@@ -1,11 +1,12 @@
 """Secret spans against a plain reading of the patterns.  All credentials are made up for the tests."""
 
 import hashlib
+import random as chance
 import re
 
 from pyspark.sql import functions as F
 
-from devpulse.llm.secrets import redact_secrets, scan_secrets
+from devpulse.llm.secrets import WEAK_PARTS, redact_secrets, scan_secrets
 
 KEY = "AKIA" + "Z9" * 9
 HEX = "0123456789abcdef" * 2
@@ -73,3 +74,31 @@ def test_redaction_masks_spans_and_leaves_other_text(spark):
 
 def test_empty_table(spark):
     assert scan_secrets(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
+
+
+def linked_by_all_pairs(text, scope=200):
+    """All spans by comparing every weak part with every other part."""
+    parts = [(int(s), rank, int(e), kind) for kind, s, e in (x.split(":") for x in plain(text)) for rank in [["assign", "access", "hex"].index(kind)]]
+    strong = set(parts)
+    for rank, (kind, pattern, group, least, _) in enumerate(WEAK_PARTS):
+        parts += [(m.start(), 3 + rank, m.end(), kind) for m in re.finditer(pattern, text) if len(m[group]) >= least]
+    role = {"assign": "secret", "hex": "secret", "random": "secret", "access": "identifier", "account": "identifier", "endpoint": "endpoint"}
+    needs = {"account": "secret", "endpoint": "secret", "random": "identifier"}
+
+    def reported(part):
+        start, _, end, kind = part
+        return part in strong or any(
+            role[k] == needs[kind] and ((e <= start and start - e <= scope) or (s >= end and s - end <= scope)) for s, _, e, k in parts
+        )
+
+    return ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(filter(reported, parts)))
+
+
+def test_links_equal_comparing_all_pairs(spark):
+    r = chance.Random(6)
+    pieces = ["user=abc&", "login: anna ", "https://db.example.com/?", "password=made-up-1 ", f"{HEX} ", f"{KEY} ", "Qz7" * 12 + " ", "." * 90, " word " * 25, "&user=abc" * 300]
+    texts = ["".join(r.choices(pieces, k=r.randrange(1, 40))) for _ in range(150)]
+    texts.append(f"https://db.example.com/?{'user=abc&' * 700} password=made-up-1")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for row in scan_secrets(docs).collect():
+        assert row.spans == linked_by_all_pairs(texts[row.doc_id])
