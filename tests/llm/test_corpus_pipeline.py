@@ -35,6 +35,17 @@ def test_every_stage_takes_odd_rows_and_keeps_the_columns(spark, sf001):
         assert stage(spark, empty, sf001).collect() == []
 
 
+def test_the_language_model_decides_what_stays(spark, sf001):
+    texts = {"en": "the weather of today and what the people of the town think about it", "de": "das Wetter von heute und was die Leute der Stadt davon halten"}
+    rows = [(i, " ".join(sorted(texts[lang].split(), key=lambda w: hash((w, i)))), lang) for i in range(120) for lang in [["en", "de"][i % 2]]]
+    docs = spark.createDataFrame([*rows, (999, "?! zz qq", None)], "doc_id bigint, text string, lang string")
+    english = corpus_pipeline.keep_known_languages(spark, docs, sf001, languages=("en",))
+    assert english.columns == docs.columns
+    assert {r.doc_id for r in english.collect()} - {999} == {i for i, _, lang in rows if lang == "en"}
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, sf001).collect()} >= {i for i, *_ in rows}
+    assert corpus_pipeline.keep_known_languages(spark, docs, sf001, least_score=1.01).collect() == []
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark, sf001):
     prose, other, third = ("the quick brown fox jumps over the lazy dog", "no id but a text of its own", "yet another text about the weather of today")
     rows = [(1, prose), (None, prose), (None, prose.upper()), (None, other), (None, other), (None, other.upper()), (2, third), (2, prose), (3, third), (3, third)]
