@@ -15,13 +15,20 @@ from devpulse.session import new_work_dir
 from devpulse.sources.tables import table_path
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject documents in which no language can be recognised, such as texts without letters."""
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: tuple[str, ...] | None = None, least_score: float = 0.5
+) -> DataFrame:
+    """Keep the documents whose predicted language is one of ``languages`` (by default any that
+    the labelled documents have) with a calibrated score of at least ``least_score``.
+
+    Texts without letters have no language.  With nothing to learn from, only they go."""
     model = language_id.train_language_model(docs.where(~language_id.is_held_out(F.col("doc_id"))))
-    predict = language_id.language_predictor(docs, model)
-    if model is None:  # nothing to learn from: only texts without letters go
+    if model is None:
         return docs.where(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    return docs.where(predict(F.col("text"))["lang"] != language_id.UNDETERMINED)
+    found = language_id.language_predictor(docs, model)(F.col("text"))
+    wanted = model.languages if languages is None else languages
+    judged = docs.withColumn("_found", found)
+    return judged.where(F.col("_found.lang").isin(*wanted) & (F.col("_found.score") >= least_score)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
