@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline on small documents made up for the tests."""
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -37,7 +38,8 @@ def test_every_stage_takes_odd_rows_and_keeps_the_columns(spark, sf001):
 
 def test_the_language_model_decides_what_stays(spark, sf001):
     texts = {"en": "the weather of today and what the people of the town think about it", "de": "das Wetter von heute und was die Leute der Stadt davon halten"}
-    rows = [(i, " ".join(sorted(texts[lang].split(), key=lambda w: hash((w, i)))), lang) for i in range(120) for lang in [["en", "de"][i % 2]]]
+    mix = random.Random(0)
+    rows = [(i, " ".join(mix.sample(texts[lang].split(), 10)), lang) for i in range(120) for lang in [["en", "de"][i % 2]]]
     docs = spark.createDataFrame([*rows, (999, "?! zz qq", None)], "doc_id bigint, text string, lang string")
     english = corpus_pipeline.keep_known_languages(spark, docs, sf001, languages=("en",))
     assert english.columns == docs.columns
