@@ -37,13 +37,12 @@ def _fixed_point(step: Callable[[DataFrame], DataFrame], start: DataFrame, keys:
         moved = step(state.select(*keys, "value")).select(*keys, (F.col("value") * factor * weight).alias("next"), F.lit(0.0).alias("value"))
         own = F.col("value") * (factor * (1 - weight)) + F.col("before") * (1 - factor)
         held = state.select(*keys, own.alias("next"), "value")
-        state = held.union(moved).groupBy(*keys).agg(F.sum("next").alias("value"), F.sum("value").alias("before"))
-        if turn % 2:  # keep plans short
-            state = state.checkpoint()
-    return state.select(*keys, "value").checkpoint()
+        # Each turn reads its state twice, so it is computed once and kept.
+        state = held.union(moved).groupBy(*keys).agg(F.sum("next").alias("value"), F.sum("value").alias("before")).checkpoint()
+    return state.select(*keys, "value")
 
 
-def repo_influence(events: DataFrame, accuracy: float = 1e-12) -> DataFrame:
+def repo_influence(events: DataFrame, accuracy: float = 1e-10) -> DataFrame:
     """Per repository: the share of its steps that an endless walk over actors and repositories
     spends on it, and its number of actors.
 
