@@ -46,30 +46,29 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def _host_suffixes(host: Column) -> Column:
-    """The host and every domain above it."""
-    labels = F.split(host, r"\.", -1)
-    return F.transform(
-        F.sequence(F.lit(1), F.size(labels)),
-        lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."),
-    )
+def _host_suffixes(host: Column, depths: list[int]) -> Column:
+    """The last labels of the host, in each of the given numbers; shorter hosts give themselves."""
+    return F.array_distinct(F.array(*(F.substring_index(host, ".", -n) for n in depths)).cast("array<string>"))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """One row per page: page_id, host, path, rule (null if none fits) and verdict.
 
     ``rules`` has the columns host, path and verdict.  If a rule is listed with
-    both verdicts, ``block`` holds.
+    both verdicts, ``block`` holds.  Of two equally long rules that fit, the one
+    with the longer host wins.
     """
     rule = F.concat("host", "path")
     known = (
         rules.where(F.col("host").isNotNull() & F.col("path").isNotNull())
-        .groupBy(rule.alias("rule"), F.length("path").alias("n"))
+        .groupBy(rule.alias("rule"), F.length("path").alias("n"), F.size(F.split("host", r"\.", -1)).alias("labels"))
         .agg(F.max("verdict").alias("verdict"))
         .withColumn("digest", F.sha2("rule", 256))
     )
     # Path lengths that occur in the rules: at most as many as a URL has characters.
     lengths = sorted(row.n for row in known.select("n").distinct().collect())
+    # Likewise for hosts: however long a URL's host is, only its last labels can meet a rule.
+    depths = sorted(row.labels for row in known.select("labels").distinct().collect())
 
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     seen = parts.where(F.col("host") != "").select("host", "path").distinct()
@@ -78,7 +77,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         lambda n: F.substring(F.col("path"), F.lit(1), n),
     )
     expressions = (
-        seen.select("host", "path", F.explode(_host_suffixes(F.col("host"))).alias("suffix"))
+        seen.select("host", "path", F.explode(_host_suffixes(F.col("host"), depths)).alias("suffix"))
         .select("host", "path", "suffix", F.explode(prefixes).alias("prefix"))
         .select("host", "path", F.sha2(F.concat("suffix", "prefix"), 256).alias("full"))
         .withColumn("short", F.substring("full", 1, _DIGEST_PREFIX))
@@ -88,7 +87,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         expressions.join(known, "short")
         .where(F.col("full") == F.col("digest"))
         .groupBy("host", "path")
-        .agg(F.max_by(F.struct("rule", "verdict"), F.length("rule")).alias("best"))
+        .agg(F.max_by(F.struct("rule", "verdict"), F.struct(F.length("rule"), "labels")).alias("best"))
     )
     return parts.join(best, ["host", "path"], "left").select(
         "page_id",

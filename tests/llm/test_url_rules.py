@@ -37,6 +37,17 @@ def test_empty_tables(spark):
     assert judge_urls(pages.limit(0), default_rules(spark)).collect() == []
 
 
+def test_long_hosts_and_equally_long_rules(spark):
+    deep = "a." * 20_000
+    urls = [f"http://{deep}example.org/es/", f"http://{deep}net/", "http://b.io/x/yz"]
+    rules = spark.createDataFrame(
+        [("example.org", "/es/", "block"), ("io", "/x/y", "block"), ("b.io", "/x", "allow")], "host string, path string, verdict string"
+    )
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    found = {r.page_id: (r.rule, r.verdict) for r in judge_urls(pages, rules).collect()}
+    assert found == {0: ("example.org/es/", "block"), 1: (None, "allow"), 2: ("b.io/x", "allow")}
+
+
 def test_no_python_runs(spark):
     pages = spark.createDataFrame([(1, "http://x.com/de/")], "page_id bigint, url string")
     plan = judge_urls(pages, default_rules(spark))._jdf.queryExecution().executedPlan().toString()
