@@ -39,6 +39,7 @@ _BASE = 0x5851F42D4C957F2D
 _WRAP = (1 << 64) - 1
 _PLACE_BITS = 21
 _SLICE = 1 << 20
+_PIECES = 10_000
 
 
 @functools.cache
@@ -193,6 +194,33 @@ def shared_windows(group: list[_Suffix], length: int) -> list[tuple[int, int] |
     return found
 
 
+_COLUMNS = {
+    "owner": "bigint", "run": "bigint", "kinds": "bigint", "copies": "bigint",
+    "first": "int", "more": "smallint", "at": "smallint", "data": "binary",
+}
+
+
+def _cut_pieces(texts: DataFrame, length: int) -> DataFrame:
+    """The bytes of the segments that each text is ``wanted`` for, cut while the text is at hand."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wanted = batch["wanted"].flatten()
+            rows = np.repeat(np.arange(batch.num_rows), batch["wanted"].value_lengths())
+            for begin in range(0, len(wanted), _PIECES):
+                part, places = wanted.slice(begin, _PIECES), rows[begin : begin + _PIECES]
+                fields = dict(zip((field.name for field in part.type), part.flatten(), strict=True))
+                data, current = [], -1
+                for row, first, more in zip(places.tolist(), fields["first"].to_pylist(), fields["more"].to_pylist(), strict=True):
+                    if row != current:
+                        current, text = row, batch["text"][row].as_buffer().to_pybytes()
+                    data.append(text[first : first + more + length])
+                fields |= {"owner": batch["owner"].take(pa.array(places)), "data": pa.array(data, pa.binary())}
+                yield pa.RecordBatch.from_pydict({name: fields[name] for name in _COLUMNS})
+
+    return texts.mapInArrow(cut, ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items()))
+
+
 def _compare_groups(contents: DataFrame, length: int) -> DataFrame:
     """Shared windows of segments in groups of bounded size."""
 
@@ -280,14 +308,8 @@ def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
         .groupBy("one.owner")
         .agg(F.collect_list(F.struct("run", "kinds", "copies", "one.first", "one.more", "one.at")).alias("wanted"))
     )
-    data = F.substring(F.encode("text", "UTF-8"), F.col("w.first") + 1, F.col("w.more") + length)
-    compared = (
-        texts.join(wanted, "owner")
-        .select("owner", "text", F.explode("wanted").alias("w"))
-        .select("owner", "w.*", data.alias("data"))
-        .dropDuplicates(["owner", "first"])
-        .checkpoint()
-    )
+    # Equal rows share an owner, so a text may come more than once.
+    compared = _cut_pieces(texts.join(wanted, "owner"), length).dropDuplicates(["owner", "first"]).checkpoint()
     small = _compare_groups(compared.where(F.col("kinds") <= GROUP), length)
     large = _count_windows(compared.where(F.col("kinds") > GROUP), length)
     return (
