@@ -104,10 +104,8 @@ def repeats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def token_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tokens of every document before and after its secrets are masked."""
+    """Tokens of every document as it is and cleaned up: secrets masked, white space made single spaces."""
     documents = _read(spark, tables_dir, "documents")
-    masks = secrets.secret_masks(F.col("text"))
-    # From the end backwards, so that no edit moves the next one.
-    edits = F.transform(F.reverse(masks), lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), F.lit("[secret]").alias("new")))
+    edits = token_edits.clean_up_edits(F.col("text"), secrets.secret_masks(F.col("text")), "[secret]")
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return token_edits.count_tokens(documents.select("doc_id", "text", edits.alias("edits")), ranks)

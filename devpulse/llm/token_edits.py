@@ -15,12 +15,14 @@ from __future__ import annotations
 
 import base64
 import functools
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 #: How the vocabulary's texts are split: contractions, words, numbers, marks, white space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -28,6 +30,9 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _REACH = 2
 _LEAF = 64
 _KEPT = 500_000
+_EDITS = "array<struct<start:bigint,end:bigint,new:string>>"
+#: White space other than one space between words.
+_LOOSE = re.compile(r"\s{2,}|[^\S ]")
 
 
 class TokenCounter:
@@ -148,6 +153,31 @@ class TokenTree:
             nodes = {node // 2 for node in nodes}
 
 
+def clean_up_edits(text: Column, masks: Column, mask: str) -> Column:
+    """Edits that put ``mask`` over every one of ``masks`` (structs of start and end that do
+    not overlap) and turn each run of white space outside them into one space.
+
+    They go from the end of the text backwards, so that no edit moves the next one.
+    Null texts have no edits; null masks count as none.
+    """
+
+    @F.arrow_udf(_EDITS)
+    def edits(texts: pa.Array, masks: pa.Array) -> pa.Array:
+        found = []
+        for text, spans in zip(texts.to_pylist(), masks.to_pylist(), strict=True):
+            covers = [(span["start"], span["end"], mask) for span in spans or []]
+            own, at = [], 0
+            for start, end, new in [*sorted(covers), (len(text or ""), None, None)]:
+                own += [(*run.span(), " ") for run in _LOOSE.finditer(text or "", at, start)]
+                if end is not None:
+                    own.append((start, end, new))
+                    at = end
+            found.append([dict(zip(("start", "end", "new"), edit, strict=True)) for edit in reversed(own)])
+        return pa.array(found, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "new": pa.string()}.items())))
+
+    return edits(text, masks)
+
+
 @functools.lru_cache(maxsize=1)
 def _counter(ranks: bytes) -> TokenCounter:
     return TokenCounter(ranks)
