@@ -106,6 +106,6 @@ def repeats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document as it is and cleaned up: secrets masked, white space made single spaces."""
     documents = _read(spark, tables_dir, "documents")
-    edits = token_edits.clean_up_edits(F.col("text"), secrets.secret_masks(F.col("text")), "[secret]")
+    masks = secrets.secret_masks(F.col("text"))
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return token_edits.count_tokens(documents.select("doc_id", "text", edits.alias("edits")), ranks)
+    return token_edits.count_tokens(documents.select("doc_id", "text", masks.alias("edits")), ranks, token_edits.clean_up)

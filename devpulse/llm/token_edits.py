@@ -16,13 +16,12 @@ from __future__ import annotations
 import base64
 import functools
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 #: How the vocabulary's texts are split: contractions, words, numbers, marks, white space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -30,7 +29,6 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _REACH = 2
 _LEAF = 64
 _KEPT = 500_000
-_EDITS = "array<struct<start:bigint,end:bigint,new:string>>"
 #: White space other than one space between words.
 _LOOSE = re.compile(r"\s{2,}|[^\S ]")
 
@@ -42,7 +40,8 @@ class TokenCounter:
         pairs = (line.split() for line in ranks.splitlines() if line)
         merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
-        self.split = regex.compile(PATTERN).findall
+        pattern = regex.compile(PATTERN)
+        self.split, self.match = pattern.findall, pattern.match
         self.known: dict[str, int] = {}
 
     def sizes(self, parts: list[str]) -> list[int]:
@@ -104,35 +103,39 @@ class TokenTree:
         """Put ``new`` in place of the characters from ``start`` to ``end``."""
         start = max(0, min(start, self.chars[1]))
         end = max(start, min(end, self.chars[1]))
-        first, before = self.find(max(0, min(start - _REACH, self.chars[1] - 1)))
+        first, at = self.find(max(0, min(start - _REACH, self.chars[1] - 1)))
         last, _ = self.find(max(0, min(end, self.chars[1] - 1)))
-        old = "".join("".join(parts) for parts in self.leaves[first : last + 1])
         # Pre-tokens that end before the edit's reach stay as they are.
-        kept, at = 0, before
+        kept = 0
         for part in self.leaves[first]:
             if at + len(part) > start - _REACH:
                 break
             at += len(part)
             kept += 1
-        fresh = old[at - before : start - before] + new + old[end - before :]
+        parts = self.leaves[first][:kept]
+        old = self.leaves[first][kept:] + [part for leaf in self.leaves[first + 1 : last + 1] for part in leaf]
+        text = "".join(old)
+        text = text[: start - at] + new + text[end - at :]
+        # Where a pre-token begins, what lies before it no longer matters.  So splitting ends at
+        # the first place behind the edit where an old pre-token began as well.
+        place, border, passed = 0, at, 0
         while True:
-            # The text that follows decides where the last pre-tokens end.
-            follow, ahead = last + 1, ""
-            while follow < len(self.leaves) and (len(ahead) < _REACH or ahead.isspace()):
-                ahead += "".join(self.leaves[follow])
-                follow += 1
-            parts, length = [], 0
-            for part in self.counter.split(fresh + ahead):
-                if length >= len(fresh):
-                    break
-                parts.append(part)
-                length += len(part)
-            if length == len(fresh):
+            same = at + place - len(new) + end - start
+            while border < same and passed < len(old):
+                border += len(old[passed])
+                passed += 1
+            if border == same >= end:
                 break
-            last += 1
-            fresh += "".join(self.leaves[last])
-        self.encoded += len(fresh)
-        self.put(first, last, self.leaves[first][:kept] + parts)
+            part = self.counter.match(text, place)
+            if (part is None or part.end() + _REACH > len(text)) and last + 1 < len(self.leaves):
+                last += 1  # the text that follows decides where this pre-token ends
+                old += self.leaves[last]
+                text += "".join(self.leaves[last])
+                continue
+            parts.append(part.group())
+            place = part.end()
+        self.encoded += place
+        self.put(first, last, parts + old[passed:])
 
     def put(self, first: int, last: int, parts: list[str]) -> None:
         """Spread ``parts`` over the leaves from ``first`` to ``last``."""
@@ -153,29 +156,28 @@ class TokenTree:
             nodes = {node // 2 for node in nodes}
 
 
-def clean_up_edits(text: Column, masks: Column, mask: str) -> Column:
-    """Edits that put ``mask`` over every one of ``masks`` (structs of start and end that do
-    not overlap) and turn each run of white space outside them into one space.
+Edit = tuple[int, int, str]
 
-    They go from the end of the text backwards, so that no edit moves the next one.
-    Null texts have no edits; null masks count as none.
-    """
 
-    @F.arrow_udf(_EDITS)
-    def edits(texts: pa.Array, masks: pa.Array) -> pa.Array:
-        found = []
-        for text, spans in zip(texts.to_pylist(), masks.to_pylist(), strict=True):
-            covers = [(span["start"], span["end"], mask) for span in spans or []]
-            own, at = [], 0
-            for start, end, new in [*sorted(covers), (len(text or ""), None, None)]:
-                own += [(*run.span(), " ") for run in _LOOSE.finditer(text or "", at, start)]
-                if end is not None:
-                    own.append((start, end, new))
-                    at = end
-            found.append([dict(zip(("start", "end", "new"), edit, strict=True)) for edit in reversed(own)])
-        return pa.array(found, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "new": pa.string()}.items())))
+def as_given(text: str, edits: list[dict]) -> list[Edit]:
+    """The edits as they are listed."""
+    return [(edit["start"], edit["end"], edit["new"]) for edit in edits]
+
 
-    return edits(text, masks)
+def clean_up(text: str, masks: list[dict], mask: str = "[secret]") -> list[Edit]:
+    """Edits that put ``mask`` over every one of ``masks`` (places that do not overlap) and
+    turn each run of white space between them into one space.
+
+    They go from the end of the text backwards, so that no edit moves the next one.
+    """
+    edits: list[Edit] = []
+    at = 0
+    for start, end in sorted((m["start"], m["end"]) for m in masks):
+        edits += [(*run.span(), " ") for run in _LOOSE.finditer(text, at, start)]
+        edits.append((start, end, mask))
+        at = end
+    edits += [(*run.span(), " ") for run in _LOOSE.finditer(text, at)]
+    return edits[::-1]
 
 
 @functools.lru_cache(maxsize=1)
@@ -183,11 +185,14 @@ def _counter(ranks: bytes) -> TokenCounter:
     return TokenCounter(ranks)
 
 
-def count_tokens(documents: DataFrame, ranks_file: str) -> DataFrame:
+def count_tokens(
+    documents: DataFrame, ranks_file: str, plan: Callable[[str, list[dict]], list[Edit]] = as_given
+) -> DataFrame:
     """One row per document: doc_id, n_tokens, n_edits, n_tokens_edited (after all edits)
     and n_chars_encoded (characters that the edits made the counter look at again).
 
-    ``documents`` has doc_id, text and edits, an array of structs of start, end and new.
+    ``documents`` has doc_id, text and edits, an array of structs that ``plan`` turns into
+    the edits of a text: of start, end and new for ``as_given``, of start and end for ``clean_up``.
     ``ranks_file`` is a vocabulary of base64 tokens and ranks; it is read here once.
     """
     with open(ranks_file, "rb") as file:
@@ -198,16 +203,11 @@ def count_tokens(documents: DataFrame, ranks_file: str) -> DataFrame:
         names = ["n_tokens", "n_edits", "n_tokens_edited", "n_chars_encoded"]
         for batch in batches:
             rows = []
-            for text, edits in zip(batch["text"], batch["edits"], strict=True):
-                parts = counter.split(text.as_py() or "")
-                total = sum(counter.sizes(parts))
-                edits = edits.as_py() or []
-                if not edits:
-                    rows.append((total, 0, total, 0))
-                    continue
-                tree = TokenTree(parts, counter)
+            for text, listed in zip(batch["text"].to_pylist(), batch["edits"].to_pylist(), strict=True):
+                tree = TokenTree(counter.split(text or ""), counter)
+                total, edits = tree.total, plan(text or "", listed or [])
                 for edit in edits:
-                    tree.replace(edit["start"], edit["end"], edit["new"])
+                    tree.replace(*edit)
                 rows.append((total, len(edits), tree.total, tree.encoded))
             columns = list(zip(*rows, strict=True)) or [()] * len(names)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(c, pa.int64()) for c in columns)], ["doc_id", *names])

@@ -6,9 +6,7 @@ import re
 
 import pytest
 
-from pyspark.sql import functions as F
-
-from devpulse.llm.token_edits import TokenCounter, TokenTree, clean_up_edits, count_tokens
+from devpulse.llm.token_edits import TokenCounter, TokenTree, clean_up, count_tokens
 
 PARTS = ["a", "word", " ", "  ", "\n", "\n\n", "'", "'l", "l", "'re", "1", "42", "!", "...", "é", "\U0001f600", "\t", " x", "s"]
 
@@ -40,7 +38,7 @@ def test_small_edit_encodes_little(ranks):
         counter = TokenCounter(file.read())
     tree = TokenTree(counter.split("some words here. " * 20_000), counter)
     tree.replace(150_000, 150_004, "other")
-    assert tree.encoded < 1000
+    assert tree.encoded < 50
 
 
 def test_odd_rows(spark, ranks):
@@ -60,18 +58,18 @@ def test_cleaned_texts_count_as_if_encoded_anew(spark, ranks):
         counter = TokenCounter(file.read())
     pick = random.Random(7)
     rows = [(0, None, None), (1, "", []), (2, "no edits", None), (3, "all hidden", [(0, 10)])]
-    expected = {0: (0, 0), 1: (0, 0), 2: (0, 2), 3: (1, len(counter.encoding.encode_ordinary("[x]")))}
+    expected = {0: (0, 0), 1: (0, 0), 2: (0, 2), 3: (1, len(counter.encoding.encode_ordinary("[secret]")))}
     for i in range(4, 60):
         pieces = ["".join(pick.choices(PARTS, k=pick.choice([0, 5, 400]))) for _ in range(5)]
         places = [sum(map(len, pieces[:n])) for n in range(6)]
         # The second and the fourth piece are hidden.
         masks = [(places[n], places[n + 1]) for n in (1, 3) if pieces[n]]
-        tidy = [re.sub(r"\s+", " ", piece) if n % 2 == 0 else "[x]" * bool(piece) for n, piece in enumerate(pieces)]
+        tidy = [re.sub(r"\s+", " ", piece) if n % 2 == 0 else "[secret]" * bool(piece) for n, piece in enumerate(pieces)]
         if len(masks) < 2:
             continue
         rows.append((i, "".join(pieces), masks))
         runs = [run for piece in pieces[::2] for run in re.findall(r"\s+", piece) if run != " "]
         expected[i] = (len(runs) + 2, len(counter.encoding.encode_ordinary("".join(tidy))))
-    docs = spark.createDataFrame(rows, "doc_id int, text string, masks array<struct<start:bigint,end:bigint>>")
-    edited = docs.withColumn("edits", clean_up_edits(F.col("text"), F.col("masks"), "[x]"))
-    assert {r.doc_id: (r.n_edits, r.n_tokens_edited) for r in count_tokens(edited, ranks).collect()} == expected
+    docs = spark.createDataFrame(rows, "doc_id int, text string, edits array<struct<start:bigint,end:bigint>>")
+    found = count_tokens(docs, ranks, clean_up).collect()
+    assert {r.doc_id: (r.n_edits, r.n_tokens_edited) for r in found} == expected
