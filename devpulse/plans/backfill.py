@@ -26,9 +26,13 @@ def _all_null(columns: list[str]) -> Column:
 
 def _filled(rows: DataFrame, lookup: DataFrame, key: Column, columns: list[str]) -> DataFrame:
     """``rows`` in which ``columns``, where all of them are NULL, come from ``lookup``, whose
-    first column is the key.  Rows that need nothing do not take part in the join's keys."""
-    found = lookup.select(F.col(lookup.columns[0]).alias("_key"), F.struct(*columns).alias("_found"))
-    wanted = rows.withColumn("_wanted", F.when(_all_null(columns), key))
+    first column is the key.
+
+    Rows that need nothing or have no key look for their own event id, marked so that it
+    matches no key.  A join sends equal keys to one task, and NULL would be the commonest."""
+    found = lookup.select(F.concat(F.lit("="), lookup.columns[0]).alias("_key"), F.struct(*columns).alias("_found"))
+    nothing = F.concat(F.lit("-"), F.coalesce("event_id", F.lit("")))
+    wanted = rows.withColumn("_wanted", F.coalesce(F.when(_all_null(columns), F.concat(F.lit("="), key)), nothing))
     joined = wanted.join(found, F.col("_wanted") == F.col("_key"), "left")
     values = {c: F.when(F.col("_found").isNotNull(), F.col(f"_found.{c}")).otherwise(F.col(c)) for c in columns}
     return joined.withColumns(values).drop("_key", "_found", "_wanted")
