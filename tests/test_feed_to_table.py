@@ -6,13 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from devpulse.plans import event_table
-from devpulse.plans.backfill import backfill_enrichment
+from devpulse.plans.backfill import backfill_enrichment, fill_enrichment
 from devpulse.plans.event_table import compact_old_days, create_store, read_events, write_events_by_day
 from devpulse.plans.ingest import actor_dimension, insert_messages
+from devpulse.schemas import GEOCODE_RESPONSES, PROFILE_RESPONSES
 from devpulse.session import new_work_dir
 from devpulse.sources import tables
 from devpulse.sources.topic import read_topic
 from devpulse.streaming.queries import feed_to_table_ingest, read_inserted
+from tests.test_pipeline import T0, event_row
+from tests.test_small_answers import stored as stored_events
 
 
 def copied_table(spark, folder):
@@ -79,3 +82,22 @@ def test_old_days_are_compacted_once(spark, sf001, monkeypatch):
     assert sorted(map(str, compact_old_days(spark, f"{store}.events", as_of).collect())) == want
     monkeypatch.setattr(event_table, "_overwrite_days", lambda *_: pytest.fail("rewritten again"))
     assert sorted(map(str, compact_old_days(spark, f"{store}.events", as_of).collect())) == want
+
+
+def test_backfill_spreads_the_rows_that_need_nothing(spark):
+    # Made-up events and answers; every event already has its profile and country.
+    whole = {"location": "Here", "company": "c", "public_repos": 1, "country": "Land", "country_code": "LA", "lat": 1.0, "lng": 1.0}
+    events = stored_events(spark, [event_row(str(i), T0, actor=f"a{i}") | whole for i in range(400)])
+    profiles = spark.createDataFrame([{f.name: None for f in PROFILE_RESPONSES} | {"login": "a1", "seq": 1, "fetched_at": T0, "status": 200, "body": "{}"}], PROFILE_RESPONSES)
+    geocodes = spark.createDataFrame([{f.name: None for f in GEOCODE_RESPONSES} | {"query": "Here", "seq": 1, "fetched_at": T0, "status": 200, "body": "[{}]"}], GEOCODE_RESPONSES)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        filled = fill_enrichment(events, profiles, geocodes)
+        sizes = [row["count"] for row in filled.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(sizes) == 400 and max(sizes) < 150
