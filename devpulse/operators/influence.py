@@ -13,13 +13,16 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from numpy.polynomial import Chebyshev, Polynomial
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from devpulse.operators.rhythm import known_countries
 
 # Chance that the walker follows a link instead of jumping anywhere.
 FOLLOW = 0.85
+# Countries whose scores share a row.
+BLOCK = 32
 
 
 def _fixed_point(step: Callable[[DataFrame], DataFrame], start: DataFrame, keys: list[str], bound: float, accuracy: float) -> DataFrame:
@@ -68,36 +71,89 @@ def repo_influence(events: DataFrame, accuracy: float = 1e-10) -> DataFrame:
     return influence.join(of_repo, "repo").select("repo", F.col("value").alias("influence"), "actors")
 
 
+def _series(bound: float, accuracy: float) -> list[float]:
+    """Coefficients c such that ``sum(c[k] * t**k)`` is ``1 / (1 - t)`` within ``accuracy`` for all
+    t from 0 to ``bound``, by interpolation at Chebyshev's points."""
+    spread = bound / (2 - bound)
+    rate = spread / (1 + math.sqrt(1 - spread**2))
+    degree = math.ceil(math.log(accuracy) / math.log(rate))
+    fitted = Chebyshev.interpolate(lambda t: 1 / (1 - t), degree, domain=[0, bound])
+    return fitted.convert(kind=Polynomial, domain=[-1, 1], window=[-1, 1]).coef.tolist()
+
+
 def actor_country_from_collaborators(events: DataFrame, least_score: float = 1e-4, accuracy: float = 1e-13) -> DataFrame:
     """Per actor without a known country: the likeliest one and its score.
 
     For each country, its known actors score one, known actors of other countries zero, and
     every other actor and repository half the mean of its neighbours.  Scores within a
     millionth of the greatest count as equal, and the least name wins.  Below ``least_score``
-    there is no answer."""
+    there is no answer.
+
+    What known actors give spreads in turns, from repositories to the other actors and back.
+    The scores are a weighted sum over all turns, added up from the last one to the first, so
+    that only one set of scores moves.  A row holds a node's scores for up to ``BLOCK`` countries."""
     links = events.where("repo != ''").select("actor", "repo").distinct()
     known = known_countries(events).withColumnRenamed("known_country", "country").checkpoint()
-    located = links.join(known, "actor", "left").checkpoint()
-    repo_sizes = located.groupBy("repo").agg(F.count(F.lit(1)).alias("repo_links"))
-    given = located.where("country IS NOT NULL").groupBy("repo", "country").agg(F.count(F.lit(1)).cast("double").alias("total"))
-    open_links = located.where("country IS NULL").select("actor", "repo")
-    actor_sizes = open_links.groupBy("actor").agg(F.count(F.lit(1)).alias("actor_links"))
-    shares = open_links.join(repo_sizes, "repo").join(actor_sizes, "actor").checkpoint()
-    given = given.join(repo_sizes, "repo").select("repo", "country", (F.col("total") / F.col("repo_links") / 2).alias("value")).checkpoint()
-
-    def step(actors: DataFrame) -> DataFrame:
-        passed = shares.join(actors, "actor").select("repo", "country", (F.col("value") / F.col("repo_links") / 2).alias("value"))
-        on_repos = given.union(passed).groupBy("repo", "country").agg(F.sum("value").alias("value"))
-        return shares.join(on_repos, "repo").groupBy("actor", "country").agg(F.sum(F.col("value") / F.col("actor_links") / 2).alias("value"))
-
-    nothing = given.select(F.col("repo").alias("actor"), "country", "value").limit(0)
-    scores = _fixed_point(step, nothing, ["actor", "country"], 0.25, accuracy)
-    greatest = scores.groupBy("actor").agg(F.max("value").alias("greatest")).where(F.col("greatest") >= least_score)
+    # One row per country, the least name first.
+    place = F.row_number().over(Window.orderBy("country")) - 1
+    countries = known.select("country").distinct().select("country", place.alias("place")).checkpoint()
+    blocks = max(1, math.ceil(countries.count() / BLOCK))
+    located = links.join(known.join(F.broadcast(countries), "country"), "actor", "left").checkpoint()
+
+    # Numbers stand for the names while scores move.
+    open_links = located.where("country IS NULL")
+    actors = open_links.groupBy("actor").agg(F.count(F.lit(1)).alias("actor_links")).withColumn("a", F.monotonically_increasing_id()).checkpoint()
+    repos = (
+        located.groupBy("repo")
+        .agg(F.count(F.lit(1)).alias("repo_links"), F.count_if(F.col("country").isNull()).alias("open"))
+        .where("open > 0")
+        .select("repo", "repo_links", F.monotonically_increasing_id().alias("r"))
+        .checkpoint()
+    )
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+    shares = open_links.join(actors, "actor").join(repos, "repo").select(
+        "a", "r", every_block, (0.5 / F.col("actor_links")).alias("to_actor"), (0.5 / F.col("repo_links")).alias("to_repo")
+    ).checkpoint()
+    values = [f"v{i}" for i in range(BLOCK if blocks > 1 else max(1, countries.count()))]
+
+    def total(column: Callable[[str], Column]) -> list[Column]:
+        return [F.sum(column(v)).alias(v) for v in values]
+
+    slot = F.col("place") % BLOCK
+    given = (
+        located.where("country IS NOT NULL")
+        .join(repos, "repo")
+        .groupBy("r", F.floor(F.col("place") / BLOCK).cast("int").alias("block"))
+        .agg(*[F.sum(F.when(slot == i, 0.5 / F.col("repo_links")).otherwise(0.0)).alias(v) for i, v in enumerate(values)])
+        .checkpoint()
+    )
+    scores = None
+    for weight in reversed(_series(0.25, accuracy)):
+        on_repos = given.select("r", "block", *[(F.col(v) * weight).alias(v) for v in values])
+        if scores is not None:
+            passed = shares.join(scores, ["a", "block"]).select("r", "block", *[(F.col(v) * F.col("to_repo")).alias(v) for v in values])
+            on_repos = on_repos.union(passed).groupBy("r", "block").agg(*total(F.col))
+        # Each turn is computed once and kept.
+        scores = shares.join(on_repos, ["r", "block"]).groupBy("a", "block").agg(*total(lambda v: F.col(v) * F.col("to_actor"))).checkpoint()
+
+    leading = F.greatest(*values, F.lit(0.0))
+    near = (
+        scores.withColumn("leading", leading)
+        .select("a", "block", "leading", F.posexplode(F.array(*values)).alias("slot", "value"))
+        .where((F.col("value") >= least_score * 0.999999) & (F.col("value") >= 0.999999 * F.col("leading")))
+        .select("a", (F.col("block") * BLOCK + F.col("slot")).alias("place"), "value")
+        .checkpoint()
+    )
+    greatest = near.groupBy("a").agg(F.max("value").alias("greatest")).where(F.col("greatest") >= least_score)
     best = (
-        scores.join(greatest, "actor")
+        near.join(greatest, "a")
         .where(F.col("value") >= 0.999999 * F.col("greatest"))
-        .groupBy("actor")
-        .agg(F.min(F.struct("country", "value")).alias("best"))
+        .groupBy("a")
+        .agg(F.min(F.struct("place", "value")).alias("best"))
+        .select("a", "best.*")
+        .join(F.broadcast(countries), "place")
+        .join(actors, "a")
+        .select("actor", "country", "value")
     )
     unknown = events.select("actor").distinct().join(known, "actor", "left_anti")
-    return unknown.join(best, "actor", "left").select("actor", "best.country", F.coalesce("best.value", F.lit(0.0)).alias("score"))
+    return unknown.join(best, "actor", "left").select("actor", "country", F.coalesce("value", F.lit(0.0)).alias("score"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import os
 import random
 from collections import defaultdict
 from itertools import combinations
@@ -15,6 +16,7 @@ import pytest
 from devpulse.operators import engagement, influence, lookups, places, shifts, sketches
 from devpulse.operators.regions import ATTENTION_TYPES
 from devpulse.plans import analyses
+from devpulse.session import checkpoint_root
 from devpulse.sources import tables
 from tests.test_pipeline import T0, event_row
 from tests.test_small_answers import stored
@@ -80,6 +82,22 @@ def test_country_from_collaborators_equals_repeated_averaging(spark):
         assert got[actor][0] == want and math.isclose(got[actor][1], own[want] if want else 0.0, rel_tol=1e-8)
 
 
+def test_scores_of_many_countries_move_in_few_bytes(spark):
+    # Each open actor shares a repository with one known actor, and all share one more.
+    n = 40
+    rows = [event_row(f"{kind}{i}{repo}", T0, actor=f"{kind}{i}", repo=repo) | {"country": f"c{i:02}" if kind == "k" else None} for i in range(n) for kind in "ku" for repo in (f"o/r{i}", "o/all")]
+
+    def checkpointed():
+        root = checkpoint_root(spark).removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(root) for f in files)
+
+    events = stored(spark, rows)
+    before = checkpointed()
+    got = {r.actor: r.country for r in influence.actor_country_from_collaborators(events).collect()}
+    assert got == {f"u{i}": f"c{i:02}" for i in range(n)}
+    assert checkpointed() - before < 600_000
+
+
 def distance(a, b):
     (y, x), (v, u) = a, b
     h = math.sin(math.radians(v - y) / 2) ** 2 + math.cos(math.radians(y)) * math.cos(math.radians(v)) * math.sin(math.radians(u - x) / 2) ** 2
