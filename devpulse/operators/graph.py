@@ -63,35 +63,42 @@ def similar_repos(events: DataFrame, min_similarity: float = 0.25, min_actors: i
 
     Two sets that similar must share one of their rarer members: of a repository's n actors,
     the commonest ceil(min_similarity * n) - 1 can be left out of the search.  These are the
-    bots and celebrities that would otherwise pair everything with everything.  The pairs
-    found are then counted exactly, from the smaller repository's actors."""
+    bots and celebrities that would otherwise pair everything with everything.  The rarest
+    actor that a pair shares must also leave enough commoner ones on both sides to share.
+    The pairs found are then counted exactly, from the smaller repository's actors.  Numbers
+    stand for the names until then."""
     members = events.where("repo != ''").select("actor", "repo").distinct().checkpoint()
-    sizes = members.groupBy("repo").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_actors)
+    number = F.monotonically_increasing_id()
+    sizes = members.groupBy("repo").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_actors).withColumn("id", number).checkpoint()
     counting = members.join(sizes, "repo")
-    spread = counting.groupBy("actor").agg(F.count(F.lit(1)).alias("n_repos"))
-    ranked = counting.join(spread, "actor").checkpoint()
+    spread = counting.groupBy("actor").agg(F.count(F.lit(1)).alias("n_repos")).withColumn("member", number).checkpoint()
+    ranked = counting.join(spread, "actor").select("member", "id", "n", "n_repos").checkpoint()
     # Actors are ranked by classes of equal spread, so that no repository has to be sorted.
-    by_spread = Window.partitionBy("repo").orderBy("n_repos").rowsBetween(Window.unboundedPreceding, -1)
-    classes = ranked.groupBy("repo", "n_repos").agg(F.count(F.lit(1)).alias("own"), F.first("n").alias("size"))
-    rarer = F.coalesce(F.sum("own").over(by_spread), F.lit(0))
-    wanted = classes.withColumn("rarer", rarer).where(F.col("rarer") <= F.col("size") - F.ceil(F.col("size") * min_similarity - 1e-9))
-    keys = ranked.join(wanted.select("repo", "n_repos"), ["repo", "n_repos"]).select("actor", "repo", "n")
-
-    small, large = (keys.select("actor", F.col("repo").alias(f"{side}_repo"), F.col("n").alias(f"{side}_n")) for side in ("small", "large"))
-    smaller_first = F.struct("small_n", "small_repo") < F.struct("large_n", "large_repo")
+    by_spread = Window.partitionBy("id").orderBy("n_repos").rowsBetween(Window.unboundedPreceding, -1)
+    classes = ranked.groupBy("id", "n_repos").agg(F.count(F.lit(1)).alias("own"), F.first("n").alias("size"))
+    left = F.col("size") - F.coalesce(F.sum("own").over(by_spread), F.lit(0))
+    wanted = classes.withColumn("left", left).where(F.col("left") >= F.ceil(F.col("size") * min_similarity - 1e-9))
+    keys = ranked.join(wanted.select("id", "n_repos", "left"), ["id", "n_repos"])
+
+    small, large = (keys.select("member", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "n", "left")]) for side in ("small", "large"))
+    smaller_first = F.struct("small_n", "small_id") < F.struct("large_n", "large_id")
     near_size = F.col("small_n") >= F.col("large_n") * min_similarity
-    pairs = small.join(large, "actor").where(smaller_first & near_size).drop("actor").distinct()
+    needed = (F.col("small_n") + F.col("large_n")) * (min_similarity / (1 + min_similarity)) - 1e-6
+    enough_left = (F.col("small_left") >= needed) & (F.col("large_left") >= needed)
+    pairs = small.join(large, "member").where(smaller_first & near_size & enough_left).select("small_id", "large_id", "small_n", "large_n").distinct()
 
-    own = members.select("actor", F.col("repo").alias("small_repo"))
-    other = members.select("actor", F.col("repo").alias("large_repo"))
+    own, other = (ranked.select("member", F.col("id").alias(f"{side}_id")) for side in ("small", "large"))
     shared = (
-        pairs.join(own, "small_repo")
-        .join(other, ["actor", "large_repo"])
-        .groupBy("small_repo", "large_repo", "small_n", "large_n")
+        pairs.join(own, "small_id")
+        .join(other, ["member", "large_id"])
+        .groupBy("small_id", "large_id", "small_n", "large_n")
         .agg(F.count(F.lit(1)).alias("shared_actors"))
     )
     similarity = F.col("shared_actors") / (F.col("small_n") + F.col("large_n") - F.col("shared_actors"))
-    return shared.withColumn("similarity", similarity).where(F.col("similarity") >= min_similarity).select(
+    found = shared.withColumn("similarity", similarity).where(F.col("similarity") >= min_similarity)
+    for side in ("small", "large"):
+        found = found.join(sizes.select(F.col("id").alias(f"{side}_id"), F.col("repo").alias(f"{side}_repo")), f"{side}_id")
+    return found.select(
         F.least("small_repo", "large_repo").alias("repo_a"), F.greatest("small_repo", "large_repo").alias("repo_b"), "shared_actors", "similarity"
     )
 
