@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devpulse.functions.time import utc_instant
@@ -31,8 +31,8 @@ def create_store(spark: SparkSession, database: str, location: str) -> str:
     return database
 
 
-def as_stored(events: DataFrame) -> DataFrame:
-    """The table's columns and types; ``event_date`` is the UTC day of ``time``."""
+def as_stored(events: DataFrame, *others: Column) -> DataFrame:
+    """The table's columns and types, then ``others``; ``event_date`` is the UTC day of ``time``."""
     cols = []
     for field in ACTIVITY_EVENTS.fields:
         if field.name == "event_date":
@@ -41,7 +41,7 @@ def as_stored(events: DataFrame) -> DataFrame:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return events.select(*cols)
+    return events.select(*cols, *others)
 
 
 def _clustered(rows: DataFrame) -> DataFrame:
@@ -66,15 +66,6 @@ def read_events(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select(*EVENT_COLUMNS)
 
 
-def first_per_key(batch: DataFrame, order: tuple[str, ...] = ARRIVAL_ORDER) -> DataFrame:
-    """The first row per (time, event_id) by ``order``; partial aggregation, no sort."""
-    columns = [c for c in batch.columns if c not in ("time", "event_id")]
-    first = F.min_by(F.struct(*columns), F.struct(*order)).alias("first")
-    return batch.groupBy("time", "event_id").agg(first).select(
-        "time", "event_id", *[F.col(f"first.{c}").alias(c) for c in columns]
-    )
-
-
 def days_of(rows: DataFrame) -> list[dt.date]:
     """The distinct days of ``rows`` (at most one per calendar day, so small)."""
     return sorted(r["event_date"] for r in rows.select("event_date").distinct().collect())
@@ -93,17 +84,15 @@ def append_new_events(batch: DataFrame, table: str, record_path: str | None = No
     and the replay that follows.
     """
     spark = ensure_session(batch.sparkSession)
-    order = tuple(c for c in ARRIVAL_ORDER if c in batch.columns)
-    keyed = first_per_key(batch, order) if order else batch.dropDuplicates(["time", "event_id"])
-    candidates = as_stored(keyed).checkpoint()
-    days = days_of(candidates)
-    existing = (
-        spark.table(table)
-        .where(F.col("event_date").isin(days))
-        .select("event_date", "time", "event_id")
-    )
-    new = candidates.join(existing, ["event_date", "time", "event_id"], "left_anti")
-    inserted = _clustered(new.select(*EVENT_COLUMNS)).checkpoint()
+    order = [F.col(c) for c in ARRIVAL_ORDER if c in batch.columns]
+    staged = as_stored(batch, (F.struct(*order) if order else F.lit(0)).alias("arrival")).checkpoint()
+    days = days_of(staged)
+    existing = spark.table(table).where(F.col("event_date").isin(days)).select("time", "event_id").dropna()
+    # Stored keys meet the batch in the step that looks for copies, so its rows are shuffled once.
+    keyed = staged.select("time", "event_id", F.struct(*EVENT_COLUMNS).alias("row"), "arrival", F.lit(False).alias("stored"))
+    held = existing.select("time", "event_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in keyed.schema[2:4]], F.lit(True).alias("stored"))
+    first = keyed.union(held).groupBy("time", "event_id").agg(F.min_by("row", "arrival").alias("row"), F.max("stored").alias("stored"))
+    inserted = _clustered(first.where(~F.col("stored")).select("row.*")).checkpoint()
     if record_path is not None and not path_exists(spark, f"{record_path}/_SUCCESS"):
         inserted.write.mode("overwrite").parquet(record_path)
     inserted.write.format("parquet").mode("append").insertInto(table)

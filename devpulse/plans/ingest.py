@@ -60,9 +60,11 @@ def actor_dimension(profile_responses: DataFrame, geocode_responses: DataFrame)
     )
 
 
-def enriched_batch(raw: DataFrame, dimension: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted and enriched rows with their arrival order, quarantined messages)."""
-    classified = decode.classify_messages(raw)
+def enriched_batch(raw: DataFrame, dimension: DataFrame, keep_copies: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(accepted and enriched rows with their arrival order, quarantined messages).
+
+    ``keep_copies`` saves a shuffle of whole messages where ``raw`` has no copies."""
+    classified = decode.classify_messages(raw, keep_copies)
     flat = decode.flatten_events(decode.decode_events(None, classified), keep=["timestamp"])
     accepted = decode.enforce_required_columns(flat)
     quarantined = decode.quarantine(classified, flat, ("timestamp",))
@@ -96,7 +98,7 @@ def insert_messages(
     """
     spark = ensure_session(raw.sparkSession)
     staged_raw = decode.distinct_messages(raw).checkpoint()
-    enriched, quarantined = enriched_batch(staged_raw, dimension)
+    enriched, quarantined = enriched_batch(staged_raw, dimension, keep_copies=True)
     inserted = append_new_events(enriched, table, record_path)
     if quarantine_table is not None:
         write_quarantine(quarantined, quarantine_table)

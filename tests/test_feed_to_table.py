@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from devpulse.plans import event_table
 from devpulse.plans.backfill import backfill_enrichment, fill_enrichment
 from devpulse.plans.event_table import compact_old_days, create_store, read_events, write_events_by_day
-from devpulse.plans.ingest import actor_dimension, insert_messages
+from devpulse.plans.ingest import actor_dimension, enriched_batch, insert_messages
 from devpulse.schemas import GEOCODE_RESPONSES, PROFILE_RESPONSES
 from devpulse.session import new_work_dir
 from devpulse.sources import tables
@@ -101,3 +101,12 @@ def test_backfill_spreads_the_rows_that_need_nothing(spark):
         for key, value in before.items():
             spark.conf.set(key, value)
     assert sum(sizes) == 400 and max(sizes) < 150
+
+
+def test_messages_without_copies_are_not_shuffled_to_be_judged(spark, sf001, capsys):
+    dimension = actor_dimension(tables.profile_responses(spark, sf001), tables.geocode_responses(spark, sf001))
+    raw = tables.raw_messages(spark, sf001).distinct().checkpoint()
+    _, quarantined = enriched_batch(raw, dimension, keep_copies=True)
+    quarantined.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert sorted(quarantined.collect()) == sorted(enriched_batch(raw, dimension)[1].collect())
